@@ -170,19 +170,10 @@ def _fit_boosted(
     return PipelineModel(stages=[assembler, model]), rounds, holdout_mse
 
 
-def fit_label(training: DataFrame, label: str, settings: ModelSettings | None = None) -> LabelFit:
-    """Split, fit the three regressors and predict every row of the label's data."""
-    s = settings or SETTINGS[label]
-    features = MODEL_FEATURES[label]
-    rows = labelled_rows(training, label).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.where(F.col("split") == "train")
-    assembler = _assembler(features)
-    tree = Pipeline(
-        stages=[assembler, DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=s.tree_depth)]
-    ).fit(train)
-    ridge = Pipeline(
+def _fit_ridge(train: DataFrame, features: tuple[str, ...], s: ModelSettings) -> PipelineModel:
+    return Pipeline(
         stages=[
-            assembler,
+            _assembler(features),
             LinearRegression(
                 featuresCol="features",
                 labelCol="label",
@@ -194,11 +185,37 @@ def fit_label(training: DataFrame, label: str, settings: ModelSettings | None =
             ),
         ]
     ).fit(train)
-    in_holdout = hash_fraction_below(SPLIT_KEYS, SPLIT_SEED, s.holdout_share, salt="holdout")
-    boosted, rounds, holdout_mse = _fit_boosted(train.where(~in_holdout), train.where(in_holdout), features, s)
-    models = {"decision_tree": tree, "boosted_trees": boosted, "ridge": ridge}
-    fit = LabelFit(label, features, rows, models, rounds, s.boost_cap, holdout_mse)
-    for name, model in models.items():
+
+
+def fit_label(
+    training: DataFrame,
+    label: str,
+    settings: ModelSettings | None = None,
+    models: tuple[str, ...] = MODEL_NAMES,
+) -> LabelFit:
+    """Split, fit the chosen regressors and predict every row of the label's data."""
+    s = settings or SETTINGS[label]
+    features = MODEL_FEATURES[label]
+    rows = labelled_rows(training, label).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(F.col("split") == "train")
+    fitted_models: dict[str, PipelineModel] = {}
+    rounds, holdout_mse = 0, float("nan")
+    if "decision_tree" in models:
+        fitted_models["decision_tree"] = Pipeline(
+            stages=[
+                _assembler(features),
+                DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=s.tree_depth),
+            ]
+        ).fit(train)
+    if "boosted_trees" in models:
+        in_holdout = hash_fraction_below(SPLIT_KEYS, SPLIT_SEED, s.holdout_share, salt="holdout")
+        fitted_models["boosted_trees"], rounds, holdout_mse = _fit_boosted(
+            train.where(~in_holdout), train.where(in_holdout), features, s
+        )
+    if "ridge" in models:
+        fitted_models["ridge"] = _fit_ridge(train, features, s)
+    fit = LabelFit(label, features, rows, fitted_models, rounds, s.boost_cap, holdout_mse)
+    for name, model in fitted_models.items():
         fit.predictions[name] = model.transform(rows).select(*SPLIT_KEYS, "split", "label", "prediction")
     return fit
 

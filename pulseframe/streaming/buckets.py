@@ -1,0 +1,82 @@
+"""Keyed upserts into a bucket-partitioned Parquet table, for ``foreachBatch`` sinks.
+
+A table is partitioned by ``bucket = pmod(xxhash64(keys), n)``. A micro-batch
+rewrites only the buckets it touches, with dynamic partition overwrite, so the
+cost of a batch follows the batch, not the table. A removed key stays in its
+bucket as a dead row (``live = false``), so a touched bucket always receives
+rows and is always replaced; readers keep ``live`` rows. The merged rows are
+checkpointed in the cluster's checkpoint folder before the rewrite, which cuts
+the plan's link to the files being replaced. Replaying a batch after a failure
+writes the same buckets again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulseframe.config import cut_lineage
+
+BUCKET = "bucket"
+LIVE = "live"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def live_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col(LIVE)).drop(LIVE, BUCKET)
+
+
+def upsert(
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    buckets: int,
+    removals: DataFrame | None = None,
+    bucket_keys: Sequence[str] | None = None,
+) -> None:
+    """Upsert ``changes`` by ``keys``; keys in ``removals`` (and not in changes) become dead rows.
+
+    Rows are bucketed by ``bucket_keys`` (a prefix of the key by default the
+    whole key), so rows sharing those columns share a bucket.
+    """
+    spark = changes.sparkSession
+    keys = list(keys)
+    by = list(bucket_keys or keys)
+    new = changes.withColumns({LIVE: F.lit(True), BUCKET: bucket_of(by, buckets)})
+    if removals is not None:
+        dead = (
+            removals.select(*keys)
+            .dropDuplicates()
+            .join(changes.select(*keys), keys, "left_anti")
+            .select(*[F.col(c) if c in keys else F.lit(None).cast(changes.schema[c].dataType).alias(c)
+                      for c in changes.columns])
+            .withColumns({LIVE: F.lit(False), BUCKET: bucket_of(by, buckets)})
+        )
+        new = new.unionByName(dead)
+    new = cut_lineage(new)
+    touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    merged = new
+    if path_exists(spark, path):
+        existing = spark.read.schema(new.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+        merged = existing.join(new.select(*keys), keys, "left_anti").unionByName(new)
+    (
+        cut_lineage(merged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
