@@ -220,16 +220,24 @@ def fit_label(
     return fit
 
 
-_FITS: dict[tuple[str, str, str], LabelFit] = {}
+_FITS: dict[tuple[str, str, str, tuple[str, ...]], LabelFit] = {}
 
 
-def fitted(spark: SparkSession, tables_dir: str, label: str) -> LabelFit:
-    """Fit once per session, input folder and label; later calls reuse the fit."""
-    key = (spark.sparkContext.applicationId, tables_dir, label)
-    if key not in _FITS:
-        training = training_table(load_features(Tables(spark, tables_dir)))
-        _FITS[key] = fit_label(training, label)
-    return _FITS[key]
+def fitted(
+    spark: SparkSession, tables_dir: str, label: str, models: tuple[str, ...] = MODEL_NAMES
+) -> LabelFit:
+    """Fit once per session, input folder and label; later calls reuse the fit.
+
+    A request for some of the models is served by an earlier fit of all three.
+    """
+    base = (spark.sparkContext.applicationId, tables_dir, label)
+    for key in ((*base, MODEL_NAMES), (*base, tuple(models))):
+        if key in _FITS and all(m in _FITS[key].models for m in models):
+            return _FITS[key]
+    training = training_table(load_features(Tables(spark, tables_dir)))
+    fit = fit_label(training, label, models=tuple(models))
+    _FITS[(*base, tuple(models))] = fit
+    return fit
 
 
 def model_metrics(fit: LabelFit) -> DataFrame:
