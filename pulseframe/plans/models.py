@@ -221,6 +221,16 @@ def fit_label(
 
 
 _FITS: dict[tuple[str, str, str, tuple[str, ...]], LabelFit] = {}
+_TRAINING: dict[tuple[str, str], DataFrame] = {}
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's training table, persisted once per session for the label fits."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _TRAINING:
+        training = training_table(load_features(Tables(spark, tables_dir)))
+        _TRAINING[key] = training.persist(StorageLevel.MEMORY_AND_DISK)
+    return _TRAINING[key]
 
 
 def fitted(
@@ -234,8 +244,7 @@ def fitted(
     for key in ((*base, MODEL_NAMES), (*base, tuple(models))):
         if key in _FITS and all(m in _FITS[key].models for m in models):
             return _FITS[key]
-    training = training_table(load_features(Tables(spark, tables_dir)))
-    fit = fit_label(training, label, models=tuple(models))
+    fit = fit_label(training_rows(spark, tables_dir), label, models=tuple(models))
     _FITS[(*base, tuple(models))] = fit
     return fit
 
@@ -395,5 +404,4 @@ def run_prediction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_export_ridge_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     fits = {label: fitted(spark, tables_dir, label) for label in LABELS}
-    training = training_table(load_features(Tables(spark, tables_dir)))
-    return export_ridge_models(spark, fits, training)
+    return export_ridge_models(spark, fits, training_rows(spark, tables_dir))
