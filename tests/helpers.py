@@ -8,6 +8,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -56,6 +57,10 @@ def _norm(value):
         return value
     if isinstance(value, dt.date):
         return value
+    if isinstance(value, np.ndarray):
+        return tuple(_norm(v) for v in value.tolist())
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
@@ -75,6 +80,9 @@ def _key(row):
 def _close(a, b, rel):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
+        a, b = list(a), list(b)
+        return len(a) == len(b) and all(_close(_norm(x), _norm(y), rel) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     if isinstance(a, dt.datetime) and isinstance(b, dt.date) and not isinstance(b, dt.datetime):

@@ -15,6 +15,13 @@ from pulseframe.plans.daily import (
     run_latest_acute_chronic_ratio,
 )
 from pulseframe.plans.records import run_latest_record_versions
+from pulseframe.plans.training import (
+    run_model_matrix,
+    run_serving_table,
+    run_train_test_assignment,
+    run_training_table,
+    run_workout_days,
+)
 from pulseframe.plans.workouts import run_daily_workout_max, run_workout_summary
 
 PLANS = Path(__file__).resolve().parent.parent / "pulseframe" / "plans"
@@ -25,6 +32,12 @@ CASES = [
     ("workout_summary", run_workout_summary),
     ("daily_workout_max", run_daily_workout_max),
     ("latest_record_versions", run_latest_record_versions),
+    ("daily_features", run_daily_features),
+    ("training_table", run_training_table),
+    ("serving_table", run_serving_table),
+    ("workout_days", run_workout_days),
+    ("train_test_assignment", run_train_test_assignment),
+    ("model_matrix", run_model_matrix),
 ]
 
 
