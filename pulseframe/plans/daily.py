@@ -29,7 +29,12 @@ from pulseframe.operators.rolling import (
     lagged_stddev,
     trailing_mean,
 )
-from pulseframe.plans.workouts import WORKOUT_VALUE_COLUMNS, first_workout_per_day, workout_summary
+from pulseframe.plans.workouts import (
+    WORKOUT_LEAVES,
+    WORKOUT_VALUE_COLUMNS,
+    first_workout_per_day,
+    workout_summary,
+)
 from pulseframe.sources.tables import Tables
 
 # Recovery score leaf -> analysis name.
@@ -117,6 +122,19 @@ DAILY_FEATURE_COLUMNS = (
     *Y_WORKOUT_COLUMNS,
 )
 
+# Fields each record table contributes to the daily tables.
+RECOVERY_LEAVES = ("user_id", "sleep_id", "created_at", "score_state", *(f"score.{leaf}" for leaf, _ in RECOVERY_FIELDS))
+SLEEP_LEAVES = (
+    "user_id",
+    "created_at",
+    "start",
+    "end",
+    "nap",
+    "score_state",
+    *(f"score.{leaf}" for leaf, _ in SLEEP_FIELDS),
+)
+CYCLE_LEAVES = ("user_id", "created_at", *(f"score.{leaf}" for leaf, _ in CYCLE_FIELDS))
+
 # Helper columns that pin the row order until the first-row-per-date step.
 _ORDER = ("_r_created_at", "cycle_id", "_y_sleep_id", "_y_cycle_id")
 _DAY = "_day"
@@ -320,18 +338,29 @@ def latest_acute_chronic_ratio(
     return newest_rows(firsts, ["user_id"], "recovery_date", days)
 
 
+def current_inputs(tables: Tables) -> dict[str, DataFrame]:
+    """Current versions of the four record tables, pruned to the fields the daily tables use."""
+    return {
+        "recoveries": tables.current("recoveries", RECOVERY_LEAVES),
+        "sleeps": tables.current("sleeps", SLEEP_LEAVES),
+        "cycles": tables.current("cycles", CYCLE_LEAVES),
+        "workouts": tables.current("workouts", WORKOUT_LEAVES),
+    }
+
+
 def run_daily_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return daily_facts(t.current("recoveries"), t.current("sleeps"), t.current("cycles"))
+    c = current_inputs(Tables(spark, tables_dir))
+    return daily_facts(c["recoveries"], c["sleeps"], c["cycles"])
 
 
 def run_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return daily_features(
-        t.current("recoveries"), t.current("sleeps"), t.current("cycles"), t.current("workouts")
-    )
+    c = current_inputs(Tables(spark, tables_dir))
+    return daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"])
 
 
 def run_latest_acute_chronic_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return latest_acute_chronic_ratio(t.current("recoveries"), t.current("cycles"))
+    return latest_acute_chronic_ratio(
+        t.current("recoveries", ("user_id", "created_at")),
+        t.current("cycles", ("user_id", "created_at", "score.strain")),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType
 from pulseframe.functions.columns import recovery_band
 from pulseframe.operators.impute import fill_with_group_stat, missing_flags
 from pulseframe.operators.split import train_test_label
-from pulseframe.plans.daily import daily_features
+from pulseframe.plans.daily import current_inputs, daily_features
 from pulseframe.sources.tables import Tables
 
 # Columns filled with a minimum rather than a median.
@@ -221,12 +221,8 @@ def approx_weekday_medians(features: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def load_features(tables: Tables) -> DataFrame:
-    return daily_features(
-        tables.current("recoveries"),
-        tables.current("sleeps"),
-        tables.current("cycles"),
-        tables.current("workouts"),
-    )
+    c = current_inputs(tables)
+    return daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"])
 
 
 def run_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:

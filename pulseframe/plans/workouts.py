@@ -34,6 +34,9 @@ WORKOUT_MAXIMA = (
 
 WORKOUT_VALUE_COLUMNS = tuple(name for _, name in WORKOUT_MAXIMA)
 
+# Fields the summaries read from a workout record.
+WORKOUT_LEAVES = ("user_id", "created_at", *(f"score.{leaf}" for leaf, _ in WORKOUT_MAXIMA))
+
 
 def _maxima():
     return [F.max(F.col(f"score.{leaf}")).alias(name) for leaf, name in WORKOUT_MAXIMA]
@@ -74,8 +77,8 @@ def first_workout_per_day(summary: DataFrame) -> DataFrame:
 
 
 def run_workout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workout_summary(Tables(spark, tables_dir).current("workouts"))
+    return workout_summary(Tables(spark, tables_dir).current("workouts", WORKOUT_LEAVES))
 
 
 def run_daily_workout_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_workout_max(Tables(spark, tables_dir).current("workouts"))
+    return daily_workout_max(Tables(spark, tables_dir).current("workouts", WORKOUT_LEAVES))

@@ -7,14 +7,30 @@ Parquet scan because every job selects from these readers lazily.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseframe.operators.versions import newest_per_key
 from pulseframe.schemas import DATASETS, record_key
 
 
+def prune(schema: StructType, leaves: Sequence[str], prefix: str = "") -> list[Column]:
+    """Columns keeping only ``leaves`` of ``schema``, in schema order, structs rebuilt."""
+    wanted = list(dict.fromkeys(leaves))
+    out = []
+    for field in schema.fields:
+        path = f"{prefix}{field.name}"
+        if path in wanted:
+            out.append(F.col(path).alias(field.name))
+        elif isinstance(field.dataType, StructType) and any(w.startswith(path + ".") for w in wanted):
+            out.append(F.struct(*prune(field.dataType, wanted, path + ".")).alias(field.name))
+    return out
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -35,9 +51,19 @@ class Tables:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
-    def current(self, name: str) -> DataFrame:
-        """Current version per record key of a record table."""
-        return newest_per_key(self.read(name), [record_key(name)])
+    def current(self, name: str, leaves: Sequence[str] | None = None) -> DataFrame:
+        """Current version per record key of a record table.
+
+        With ``leaves`` (top-level names or dotted paths such as
+        ``score.strain``), only those fields are kept, before the newest
+        version is picked, so the Parquet scan reads only those columns.
+        Structs are rebuilt from the kept leaves.
+        """
+        df = self.read(name)
+        key = record_key(name)
+        if leaves is not None:
+            df = df.select(*prune(df.schema, [key, "updated_at", *leaves]))
+        return newest_per_key(df, [key])
 
     @property
     def cycles(self) -> DataFrame:
