@@ -5,11 +5,11 @@ key hash (``pulseframe.operators.split``) and three regressors are fitted on
 the train side with Spark ML:
 
 * ``decision_tree``: a depth-limited regression tree;
-* ``boosted_trees``: squared-loss boosting with learning rate 0.1 and early
-  stopping on a 10% hold-out of train. Spark fits each tree to twice the
-  residual, so a step size of 0.05 is the 0.1 learning rate. Rounds are added
-  until ``patience`` consecutive rounds fail to beat the best earlier hold-out
-  loss by 1e-4, or the cap is reached;
+* ``boosted_trees``: squared-loss boosting from the mean label with learning
+  rate 0.1 and early stopping on a 10% hold-out of train
+  (``pulseframe.operators.boosting``). Rounds are added one at a time until
+  ``patience`` consecutive rounds fail to beat the best earlier hold-out loss
+  by 1e-4, or the cap is reached;
 * ``ridge``: squared loss plus ``alpha`` times the sum of squared
   coefficients, intercept unpenalised, features unscaled. Spark scales the L2
   term by the label's standard deviation, so ``regParam = alpha * sd(y) / n``.
@@ -30,15 +30,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
     LinearRegression,
     LinearRegressionModel,
 )
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.config import checkpoint_dir, output_dir
+from pulseframe.config import output_dir
+from pulseframe.operators.boosting import BoostedTrees, boost, stopping_round
 from pulseframe.operators.split import hash_fraction_below, train_test_label
 from pulseframe.plans.training import (
     LABELS,
@@ -80,33 +79,13 @@ class LabelFit:
     label: str
     features: tuple[str, ...]
     rows: DataFrame  # complete rows with a "split" column
-    models: dict[str, PipelineModel]
+    models: dict[str, PipelineModel | AssembledBoost]
     rounds: int
     cap: int
     holdout_mse: float
     predictions: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def stopping_round(losses: list[float], patience: int, tolerance: float) -> int | None:
-    """First round after which ``patience`` rounds in a row failed to beat the best earlier loss.
-
-    Round ``j`` (1-based) improves when its loss is below the best loss of
-    rounds before it minus ``tolerance``. Returns ``None`` when the rule has
-    not fired within ``losses``.
-    """
-    best = math.inf
-    misses = 0
-    for j, loss in enumerate(losses, start=1):
-        if loss < best - tolerance:
-            misses = 0
-        else:
-            misses += 1
-            if misses >= patience:
-                return j
-        best = min(best, loss)
-    return None
-
-
 def labelled_rows(training: DataFrame, label: str, seed: int = SPLIT_SEED) -> DataFrame:
     features = MODEL_FEATURES[label]
     return complete_rows(training, label).select(
@@ -128,46 +107,33 @@ def _ridge_reg_param(train: DataFrame, alpha: float) -> float:
     return alpha * float(stats["sd"] or 0.0) / float(stats["n"])
 
 
+@dataclass
+class AssembledBoost:
+    """Boosted trees behind the feature assembler, used like a fitted pipeline."""
+
+    assembler: VectorAssembler
+    boosted: BoostedTrees
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.boosted.transform(self.assembler.transform(df)).drop("features")
+
+
 def _fit_boosted(
     fit_rows: DataFrame, holdout: DataFrame, features: tuple[str, ...], s: ModelSettings
-) -> tuple[PipelineModel, int, float]:
+) -> tuple[AssembledBoost, int, float]:
     assembler = _assembler(features)
-    fit_vectors = assembler.transform(fit_rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    holdout_vectors = assembler.transform(holdout).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    checkpoint_dir(fit_rows.sparkSession)
-
-    def gbt(iterations: int) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol="features",
-            labelCol="label",
-            lossType="squared",
-            maxIter=iterations,
-            maxDepth=s.boost_depth,
-            minInstancesPerNode=s.boost_min_leaf,
-            stepSize=s.learning_rate / 2,
-            seed=s.boost_seed,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        )
-
-    try:
-        iterations = min(s.boost_cap, max(2 * s.patience + 10, 20))
-        while True:
-            model = gbt(iterations).fit(fit_vectors)
-            losses = list(model.evaluateEachIteration(holdout_vectors, "squared"))
-            rounds = stopping_round(losses, s.patience, s.tolerance)
-            if rounds is not None or iterations >= s.boost_cap:
-                break
-            iterations = min(s.boost_cap, iterations * 2)
-        if rounds is None:
-            rounds = iterations
-        if rounds != iterations:
-            model = gbt(rounds).fit(fit_vectors)
-        holdout_mse = float(losses[rounds - 1])
-    finally:
-        fit_vectors.unpersist()
-        holdout_vectors.unpersist()
-    return PipelineModel(stages=[assembler, model]), rounds, holdout_mse
+    result = boost(
+        assembler.transform(fit_rows),
+        assembler.transform(holdout),
+        max_rounds=s.boost_cap,
+        max_depth=s.boost_depth,
+        min_rows_per_leaf=s.boost_min_leaf,
+        patience=s.patience,
+        learning_rate=s.learning_rate,
+        tolerance=s.tolerance,
+        seed=s.boost_seed,
+    )
+    return AssembledBoost(assembler, result.model), result.rounds, result.holdout_mse
 
 
 def _fit_ridge(train: DataFrame, features: tuple[str, ...], s: ModelSettings) -> PipelineModel:
@@ -198,7 +164,7 @@ def fit_label(
     features = MODEL_FEATURES[label]
     rows = labelled_rows(training, label).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
-    fitted_models: dict[str, PipelineModel] = {}
+    fitted_models: dict[str, PipelineModel | AssembledBoost] = {}
     rounds, holdout_mse = 0, float("nan")
     if "decision_tree" in models:
         fitted_models["decision_tree"] = Pipeline(
@@ -296,8 +262,7 @@ def tree_split_features(spark: SparkSession, fit: LabelFit) -> DataFrame:
 
 def feature_importance(spark: SparkSession, fit: LabelFit) -> DataFrame:
     """Boosted-model importances above 0.01, scaled to the largest, ranked."""
-    model: GBTRegressionModel = fit.models["boosted_trees"].stages[-1]
-    raw = list(model.featureImportances.toArray())
+    raw = fit.models["boosted_trees"].boosted.feature_importances
     top = max(raw) if raw else 0.0
     kept = [(name, imp) for name, imp in zip(fit.features, raw) if imp > 0.01 and top > 0]
     scaled = sorted(((name, int(math.floor(imp / top * 100))) for name, imp in kept), key=lambda t: (-t[1], t[0]))

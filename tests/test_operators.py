@@ -12,7 +12,7 @@ from pulseframe.operators.ranking import first_per_group, newest_rows
 from pulseframe.operators.rolling import acute_chronic_ratio, lagged_mean, trailing_mean
 from pulseframe.operators.split import train_test_label
 from pulseframe.operators.versions import newest_per_key, version_counts
-from pulseframe.plans.models import stopping_round
+from pulseframe.operators.boosting import stopping_round
 
 
 def test_newest_version_wins_and_copies_count(spark):
