@@ -79,6 +79,49 @@ def test_reloaded_ridge_predicts_the_same_and_expression_agrees(spark, training,
     assert worst < 1e-9
 
 
+def test_boosting_finds_a_planted_signal(spark):
+    from pulseframe.operators.boosting import boost
+    from pyspark.ml.feature import VectorAssembler
+
+    rng = np.random.default_rng(3)
+    x = rng.uniform(-1, 1, size=(600, 3))
+    y = 5.0 * (x[:, 0] > 0) + x[:, 1] ** 2 + rng.normal(scale=0.1, size=600)
+    df = spark.createDataFrame(
+        [(i, float(a), float(b), float(c), float(t)) for i, ((a, b, c), t) in enumerate(zip(x, y))],
+        "i long, a double, b double, c double, label double",
+    )
+    vec = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    train, hold = vec.where("i % 10 != 0"), vec.where("i % 10 = 0")
+    result = boost(train, hold, max_rounds=60, max_depth=2, min_rows_per_leaf=3, patience=5)
+    assert 1 <= result.rounds <= 60 and len(result.holdout_losses) >= result.rounds
+    predicted = result.model.transform(hold).select("label", "prediction").toPandas()
+    mse = float(((predicted["label"] - predicted["prediction"]) ** 2).mean())
+    assert mse < 0.25 * float(np.var(y))
+    importances = result.model.feature_importances
+    assert abs(sum(importances) - 1.0) < 1e-9 and importances[0] == max(importances)
+
+
+def test_models_meet_their_acceptance_rules(spark):
+    from pulseframe.plans.models import fitted
+
+    tables = data_dir("sf0.01")
+    for label in MODEL_FEATURES:
+        fit = fitted(spark, tables, label)
+        train = fit.rows.where("split = 'train'")
+        test = fit.rows.where("split = 'test'")
+        n, n_test = fit.rows.count(), test.count()
+        if n > 1000:
+            assert abs(n_test / n - 0.2) <= 0.02
+        mean = train.agg(F.avg("label")).first()[0]
+        baseline = test.agg(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).first()[0]
+        for r in model_metrics(fit).where("split = 'test'").collect():
+            assert r["rmse"] < baseline, (label, r["model"], r["rmse"], baseline)
+        assert 1 <= fit.rounds <= fit.cap and (fit.rounds == fit.cap or fit.rounds > SETTINGS[label].patience)
+        depth_limit = 15 if label == "recovery_score" else 3
+        tree_features = [f for f, imp in zip(fit.features, fit.models["decision_tree"].stages[-1].featureImportances.toArray()) if imp > 0]
+        assert 1 <= len(tree_features) <= depth_limit
+
+
 def test_series_interval_bounds(spark):
     df = spark.createDataFrame([], "user_id long, recovery_date date, recovery_score double, pred_recovery_score double")
     with pytest.raises(ValueError):
