@@ -16,6 +16,7 @@ from pulseframe.plans.ingest import (
     run_quarantine_bad_pages,
     run_refresh_flat_tables,
     run_scan_paged_json,
+    run_upsert_landed_records,
 )
 from pulseframe.plans.records import (
     run_flatten_nested_records,
@@ -44,6 +45,7 @@ CASES = [
     ("quarantine_bad_pages", run_quarantine_bad_pages),
     ("scan_paged_json", run_scan_paged_json),
     ("ingest_raw_history", run_ingest_raw_history),
+    ("upsert_landed_records", run_upsert_landed_records),
 ]
 
 
