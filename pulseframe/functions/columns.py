@@ -48,6 +48,16 @@ def map_columns(df: DataFrame, names: Iterable[str], fn: Callable[[Column], Colu
     return df.withColumns({n: fn(F.col(n)) for n in names})
 
 
+def prefix_columns(
+    df: DataFrame, prefix: str, keep: Iterable[str] = ("user_id",), drop: Iterable[str] = ()
+) -> DataFrame:
+    """Prefix every column name except ``keep``; ``drop`` names (before prefixing) are removed."""
+    keep, drop = set(keep), set(drop)
+    return df.select(
+        *[F.col(c) if c in keep else F.col(c).alias(f"{prefix}{c}") for c in df.columns if c not in drop]
+    )
+
+
 def round_numeric(df: DataFrame, digits: int = 1) -> DataFrame:
     """Round every fractional column half to even; integers keep their type."""
     fractional = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]

@@ -29,9 +29,11 @@ from pulseframe.operators.rolling import (
     lagged_stddev,
     trailing_mean,
 )
+from pulseframe.functions.columns import prefix_columns
 from pulseframe.plans.workouts import (
     WORKOUT_LEAVES,
     WORKOUT_VALUE_COLUMNS,
+    daily_workout_max,
     first_workout_per_day,
     workout_summary,
 )
@@ -245,16 +247,47 @@ def _user_order_window():
     return Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_last() for c in _ORDER])
 
 
+def day_workouts(current_workouts: DataFrame, tz: str = DEFAULT_TZ, grain: str = "instant") -> DataFrame:
+    """One workout row per user and UTC day, with ``tomorrow``.
+
+    ``grain="instant"`` keeps the earliest-created workout summary of the day
+    (one workout, as the feature table has always used); ``grain="day"`` takes
+    the day's maxima over all its workouts instead.
+    """
+    if grain == "instant":
+        return first_workout_per_day(workout_summary(current_workouts, tz))
+    if grain == "day":
+        return daily_workout_max(current_workouts, tz).withColumn("tomorrow", F.date_add("workout_date", 1))
+    raise ValueError(f"unknown workout grain {grain!r}; use 'instant' or 'day'")
+
+
+def _first_row_per_date(df: DataFrame, w) -> DataFrame:
+    # Rows are in created_at order, so a recovery date's first row is the one
+    # whose predecessor has another date.
+    repeat = F.lag("recovery_date").over(w).eqNullSafe(F.col("recovery_date"))
+    return df.withColumn("_repeat_date", repeat).where(~F.col("_repeat_date")).drop("_repeat_date")
+
+
 def daily_features(
     current_recoveries: DataFrame,
     current_sleeps: DataFrame,
     current_cycles: DataFrame,
     current_workouts: DataFrame,
     tz: str = DEFAULT_TZ,
+    dedupe_first: bool = False,
+    workout_grain: str = "instant",
 ) -> DataFrame:
-    """The 90-column daily feature table (plus ``user_id``), one row per user and recovery date."""
+    """The 90-column daily feature table (plus ``user_id``), one row per user and recovery date.
+
+    By default trailing statistics run over all daily-fact rows and the first
+    row of each recovery date is kept afterwards; ``dedupe_first=True`` keeps
+    the first row per date before the statistics, so each date takes one
+    window slot. ``workout_grain`` is passed to ``day_workouts``.
+    """
     facts = _facts_with_order(current_recoveries, current_sleeps, current_cycles, tz)
     w = _user_order_window()
+    if dedupe_first:
+        facts = _first_row_per_date(facts, w)
     total = F.col("slow_wave_sleep_time") + F.col("light_sleep_time") + F.col("rem_sleep_time")
     y_total = F.col("y_slow_wave_sleep_time") + F.col("y_light_sleep_time") + F.col("y_rem_sleep_time")
     rolled = facts.select(
@@ -272,26 +305,21 @@ def daily_features(
         lagged_mean("recovery_score", w, 7, 5).alias("w_recovery_score"),
         lagged_mean("hrv_milli", w, 7, 5).alias("w_hrv_milli"),
         lagged_mean("resting_heart_rate", w, 7, 5).alias("w_resting_heart_rate"),
-        # Rows are in created_at order, so a recovery date's first row is the
-        # one whose predecessor has another date.
-        (F.lag("recovery_date").over(w).eqNullSafe(F.col("recovery_date"))).alias("_repeat_date"),
     )
-    firsts = rolled.where(~F.col("_repeat_date"))
+    firsts = rolled if dedupe_first else _first_row_per_date(rolled, w)
 
-    day_workouts = first_workout_per_day(workout_summary(current_workouts, tz))
-    same_day = day_workouts.select(
+    days = day_workouts(current_workouts, tz, workout_grain)
+    same_day = days.select(
         "user_id",
         F.col("workout_date").alias("recovery_date"),
         *WORKOUT_VALUE_COLUMNS,
         "workout_start_time",
         "workout_date",
     )
-    previous_day = day_workouts.select(
-        "user_id",
-        F.col("tomorrow").alias("recovery_date"),
-        *[F.col(c).alias(f"y_{c}") for c in WORKOUT_VALUE_COLUMNS],
-        F.col("workout_start_time").alias("y_workout_start_time"),
-        F.col("tomorrow").alias("y_tomorrow"),
+    previous_day = prefix_columns(
+        days.select("user_id", F.col("tomorrow").alias("recovery_date"), *WORKOUT_VALUE_COLUMNS, "workout_start_time", "tomorrow"),
+        "y_",
+        keep=("user_id", "recovery_date"),
     )
     return (
         firsts.join(same_day, ["user_id", "recovery_date"], "left")
@@ -300,6 +328,11 @@ def daily_features(
     )
 
 
+def write_feature_table(features: DataFrame, path: str, replace: bool = True) -> None:
+    """Store the feature table: replace an earlier copy, or refuse when one exists."""
+    features.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+
+
 def latest_acute_chronic_ratio(
     current_recoveries: DataFrame,
     current_cycles: DataFrame,
@@ -331,10 +364,12 @@ def latest_acute_chronic_ratio(
     rows = r.join(cy, ["user_id", _DAY], "left").select(
         "user_id",
         "recovery_date",
+        "_r_created_at",
+        "cycle_id",
+        "_y_cycle_id",
         acute_chronic_ratio("y_strain", w).alias("acute_chronic_strain"),
-        F.lag("recovery_date").over(w).eqNullSafe(F.col("recovery_date")).alias("_repeat_date"),
     )
-    firsts = rows.where(~F.col("_repeat_date")).drop("_repeat_date")
+    firsts = _first_row_per_date(rows, w).select("user_id", "recovery_date", "acute_chronic_strain")
     return newest_rows(firsts, ["user_id"], "recovery_date", days)
 
 

@@ -86,8 +86,18 @@ class LabelFit:
     predictions: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def labelled_rows(training: DataFrame, label: str, seed: int = SPLIT_SEED) -> DataFrame:
+def labelled_rows(
+    training: DataFrame, label: str, seed: int = SPLIT_SEED, workout_days_only: bool = False
+) -> DataFrame:
+    """Complete rows of ``label`` with its features and split side.
+
+    ``workout_days_only`` keeps only rows whose previous day had a recorded
+    workout (the optional filter for the workout strain model); by default
+    rest days stay in with their filled label.
+    """
     features = MODEL_FEATURES[label]
+    if workout_days_only:
+        training = training.where(F.col("na_workout") == 0)
     return complete_rows(training, label).select(
         *SPLIT_KEYS,
         F.col(label).cast("double").alias("label"),
@@ -158,11 +168,12 @@ def fit_label(
     label: str,
     settings: ModelSettings | None = None,
     models: tuple[str, ...] = MODEL_NAMES,
+    workout_days_only: bool = False,
 ) -> LabelFit:
     """Split, fit the chosen regressors and predict every row of the label's data."""
     s = settings or SETTINGS[label]
     features = MODEL_FEATURES[label]
-    rows = labelled_rows(training, label).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = labelled_rows(training, label, workout_days_only=workout_days_only).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     fitted_models: dict[str, PipelineModel | AssembledBoost] = {}
     rounds, holdout_mse = 0, float("nan")

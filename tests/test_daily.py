@@ -85,3 +85,39 @@ def test_each_user_gets_what_they_would_get_alone(spark, scratch_dir):
     alone = run_daily_features(spark, scratch_dir)
     together = full.where(F.col("user_id") == one_user)
     assert together.exceptAll(alone).count() == 0 and alone.exceptAll(together).count() == 0
+
+
+def test_workout_grain_instant_or_day(spark):
+    from pulseframe.plans.daily import day_workouts
+
+    # Two workouts on one UTC day: strain 5 created first, then strain 12.
+    rows = [
+        (1, 10, "2022-05-01 10:00:00", 5.0),
+        (2, 10, "2022-05-01 18:00:00", 12.0),
+    ]
+    df = spark.createDataFrame(rows, "id long, user_id long, created string, strain double").select(
+        "id",
+        "user_id",
+        F.to_timestamp("created").alias("created_at"),
+        F.struct(
+            F.col("strain"),
+            *[F.lit(None).cast(t).alias(n) for n, t in [
+                ("average_heart_rate", "bigint"), ("max_heart_rate", "bigint"), ("kilojoule", "double"),
+                ("percent_recorded", "double")]],
+            F.struct(*[F.lit(None).cast("bigint").alias(z) for z in (
+                "zone_one_milli", "zone_two_milli", "zone_three_milli", "zone_four_milli", "zone_five_milli")]
+            ).alias("zone_duration"),
+        ).alias("score"),
+    )
+    assert day_workouts(df).first()["workout_strain"] == 5.0
+    assert day_workouts(df, grain="day").first()["workout_strain"] == 12.0
+
+
+def test_dedupe_first_keeps_one_row_per_date(spark):
+    from pulseframe.plans.daily import current_inputs, daily_features
+    from pulseframe.sources.tables import Tables
+
+    c = current_inputs(Tables(spark, data_dir("odd")))
+    df = daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"], dedupe_first=True)
+    assert df.groupBy("user_id", "recovery_date").count().where("count > 1").count() == 0
+    assert df.count() == run_daily_features(spark, data_dir("odd")).count()
