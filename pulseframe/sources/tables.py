@@ -48,7 +48,8 @@ class Tables:
             # Align to the declared shape, so a stored table with extra or
             # reordered columns still gives the record layout.
             schema = DATASETS[name][0]
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+            if df.schema.simpleString() != schema.simpleString():
+                df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
     def current(self, name: str, leaves: Sequence[str] | None = None) -> DataFrame:
