@@ -42,8 +42,11 @@ def _utc_instant(value: dt.datetime):
     return F.timestamp_seconds(F.lit(seconds))
 
 
+def overlap_condition(lo: dt.datetime, hi: dt.datetime):
+    """``start < hi`` and an open (null) or later ``end >= lo``."""
+    return (F.col("start") < _utc_instant(hi)) & (F.col("end").isNull() | (F.col("end") >= _utc_instant(lo)))
+
+
 def overlapping(df: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Records with ``start < hi`` and an open (null) or later ``end >= lo``."""
-    return df.where(
-        (F.col("start") < _utc_instant(hi)) & (F.col("end").isNull() | (F.col("end") >= _utc_instant(lo)))
-    )
+    return df.where(overlap_condition(lo, hi))

@@ -54,3 +54,23 @@ def version_counts(df: DataFrame, keys: Sequence[str], order: str = "updated_at"
         "versions",
         "copies",
     ).select(*df.columns, "versions", "copies")
+
+
+def current_where(df: DataFrame, keys: Sequence[str], condition, order: str = "updated_at") -> DataFrame:
+    """Current versions (greatest ``order`` per key) that satisfy ``condition``.
+
+    Equal to filtering ``newest_per_key(df, keys)``, but only the key and
+    ``order`` columns are read for every row: the newest ``order`` per key
+    comes from a two-column aggregation, while whole rows are read only where
+    ``condition`` holds, so the condition reaches the file scan. Exact copies
+    collapse in a combining ``dropDuplicates`` before the semi-join on key and
+    newest ``order``.
+    """
+    keys = list(keys)
+    newest = df.groupBy(*keys).agg(F.max(order).alias("_newest"))
+    candidates = df.where(condition).dropDuplicates()
+    matched = candidates.join(
+        newest.withColumnRenamed("_newest", order), [*keys, order], "left_semi"
+    )
+    # Rows equal in key and order are copies of one version; keep one.
+    return matched.dropDuplicates([*keys, order]).select(*df.columns)

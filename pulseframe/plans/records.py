@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from pulseframe.config import output_dir
 from pulseframe.functions.columns import flatten
-from pulseframe.operators.ranges import date_bounds, overlapping
-from pulseframe.operators.versions import version_counts
+from pulseframe.operators.ranges import date_bounds, overlap_condition
+from pulseframe.operators.versions import current_where, version_counts
 from pulseframe.schemas import DATASET_NAMES, record_key
 from pulseframe.sources.tables import Tables
 
@@ -163,7 +163,7 @@ def scan_range(
     if dataset not in ("cycles", "sleeps", "workouts"):
         raise ValueError(f"no date-range scan for {dataset!r}")
     lo, hi = date_bounds(start_date, end_date, today)
-    in_range = overlapping(tables.current(dataset), lo, hi)
+    in_range = current_where(tables.read(dataset), [record_key(dataset)], overlap_condition(lo, hi))
     flat = _score_leaves(in_range) if dataset == "cycles" else flatten(in_range)
     return flat.orderBy(F.col("start").desc(), F.col("id").asc())
 
@@ -176,7 +176,7 @@ def scan_recovery_range(
 ) -> DataFrame:
     """Current recoveries whose cycle overlaps the range, newest related sleep first."""
     lo, hi = date_bounds(start_date, end_date, today)
-    cycles = overlapping(tables.current("cycles"), lo, hi).select(
+    cycles = current_where(tables.read("cycles"), ["id"], overlap_condition(lo, hi)).select(
         "user_id", F.col("id").alias("cycle_id")
     )
     sleeps = tables.current("sleeps").select(
