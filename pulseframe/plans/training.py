@@ -152,31 +152,40 @@ def serving_table(features: DataFrame) -> DataFrame:
     )
 
 
-def complete_rows(df: DataFrame, label: str) -> DataFrame:
-    """Rows whose label and every feature of ``label``'s model are non-null."""
+def _complete(label: str):
     cond = F.col(label).isNotNull()
     for c in MODEL_FEATURES[label]:
         cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return cond
+
+
+def complete_rows(df: DataFrame, label: str) -> DataFrame:
+    """Rows whose label and every feature of ``label``'s model are non-null."""
+    return df.where(_complete(label))
 
 
 def model_matrix(training: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
-    """Per label, one row per complete training row: label value and ordered feature array."""
-    frames = []
-    for label in labels:
-        frames.append(
-            complete_rows(training, label).select(
-                "user_id",
-                "recovery_date",
+    """Per label, one row per complete training row: label value and ordered feature array.
+
+    One pass over the training table: each row becomes one struct per label,
+    kept where the label and all its features are present.
+    """
+    per_label = F.array(
+        *[
+            F.struct(
                 F.lit(label).alias("label"),
                 F.col(label).cast("double").alias("y"),
                 F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES[label]]).alias("features"),
+                _complete(label).alias("_complete"),
             )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+            for label in labels
+        ]
+    )
+    return (
+        training.select("user_id", "recovery_date", F.inline(per_label))
+        .where(F.col("_complete"))
+        .drop("_complete")
+    )
 
 
 def train_test_assignment(training: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
