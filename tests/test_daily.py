@@ -68,10 +68,30 @@ def test_daily_features_shape_and_key(spark):
     assert dupes == 0
 
 
-def test_daily_features_plan_stays_in_the_jvm(spark):
-    plan = run_daily_features(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert banned not in plan
+BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_feature_and_report_plans_stay_in_the_jvm_and_partitioned(spark):
+    from pulseframe.plans.models import fit_label
+    from pulseframe.plans.reports import recovery_report, recovery_series, score_with_models, workout_report
+    from pulseframe.plans.training import load_features, serving_table, training_table
+    from pulseframe.sources.tables import Tables
+
+    features = load_features(Tables(spark, data_dir("sf0.001")))
+    training = training_table(features)
+    models = {
+        label: fit_label(training, label, models=("ridge",)).models["ridge"]
+        for label in ("recovery_score", "workout_strain")
+    }
+    scored = score_with_models(serving_table(features), models)
+    for df in (features, training, scored, recovery_report(scored), workout_report(scored), recovery_series(scored)):
+        plan = _plan(df)
+        for banned in BANNED:
+            assert banned not in plan, banned
 
 
 def test_each_user_gets_what_they_would_get_alone(spark, scratch_dir):
