@@ -84,3 +84,35 @@ def test_stopping_round_rule():
     assert stopping_round([5, 4, 3, 3, 3, 3], patience=3, tolerance=1e-4) == 6
     assert stopping_round([5, 4, 3, 2, 1], patience=3, tolerance=1e-4) is None
     assert stopping_round([1, 2, 3], patience=2, tolerance=1e-4) == 3
+
+
+def test_date_bounds_defaults_and_order():
+    import pytest
+
+    from pulseframe.operators.ranges import date_bounds
+
+    lo, hi = date_bounds(today=dt.date(2023, 3, 12))
+    assert lo == dt.datetime(2023, 3, 6, 0, 0, 0) and hi == dt.datetime(2023, 3, 12, 23, 59, 59)
+    lo, hi = date_bounds("2022-01-01T15:30:00", "2022-03-31")
+    assert lo == dt.datetime(2022, 1, 1) and hi == dt.datetime(2022, 3, 31, 23, 59, 59)
+    with pytest.raises(ValueError):
+        date_bounds("2022-02-02", "2022-02-01")
+
+
+def test_overlap_keeps_records_that_start_before_the_range(spark):
+    from pulseframe.operators.ranges import overlapping
+
+    rows = [
+        (1, dt.datetime(2021, 12, 31, 22), dt.datetime(2022, 1, 1, 6)),
+        (2, dt.datetime(2021, 12, 30, 22), dt.datetime(2021, 12, 31, 6)),
+        (3, dt.datetime(2022, 1, 5, 22), None),
+        (4, dt.datetime(2022, 2, 1, 0), None),
+    ]
+    df = spark.createDataFrame(rows, "id long, start timestamp, end timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        got = sorted(r["id"] for r in overlapping(df, dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 31, 23, 59, 59)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [1, 3]
