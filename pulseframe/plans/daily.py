@@ -17,14 +17,16 @@ main sleeps take window slots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT_TZ
 from pulseframe.functions.time import bedtime_hour, day_of_week, local_date, utc_date, week_of_year
 from pulseframe.operators.ranking import newest_rows
 from pulseframe.operators.rolling import (
+    CHUNK_ROWS,
     acute_chronic_ratio,
+    chunked_rows,
     lagged_mean,
     lagged_stddev,
     trailing_mean,
@@ -243,8 +245,12 @@ def daily_facts(
     return facts.select(*DAILY_FACT_COLUMNS)
 
 
-def _user_order_window():
-    return Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_last() for c in _ORDER])
+def _chunk_order_window():
+    return Window.partitionBy("user_id", "_chunk").orderBy(*[F.col(c).asc_nulls_last() for c in _ORDER])
+
+
+# Rows back the trailing frames reach: the 30-row frame is the row and 29 before it.
+_LOOKBACK = 29
 
 
 def day_workouts(current_workouts: DataFrame, tz: str = DEFAULT_TZ, grain: str = "instant") -> DataFrame:
@@ -261,11 +267,16 @@ def day_workouts(current_workouts: DataFrame, tz: str = DEFAULT_TZ, grain: str =
     raise ValueError(f"unknown workout grain {grain!r}; use 'instant' or 'day'")
 
 
-def _first_row_per_date(df: DataFrame, w) -> DataFrame:
+def _repeat_date(w) -> Column:
     # Rows are in created_at order, so a recovery date's first row is the one
     # whose predecessor has another date.
-    repeat = F.lag("recovery_date").over(w).eqNullSafe(F.col("recovery_date"))
-    return df.withColumn("_repeat_date", repeat).where(~F.col("_repeat_date")).drop("_repeat_date")
+    return F.lag("recovery_date").over(w).eqNullSafe(F.col("recovery_date"))
+
+
+def _first_row_per_date(df: DataFrame, chunk_rows: int) -> DataFrame:
+    rows = chunked_rows(df, "user_id", list(_ORDER), "_r_created_at", 1, chunk_rows)
+    flagged = rows.withColumn("_repeat_date", _repeat_date(_chunk_order_window()))
+    return flagged.where(F.col("_own") & ~F.col("_repeat_date")).drop("_repeat_date", "_own", "_chunk")
 
 
 def daily_features(
@@ -276,6 +287,7 @@ def daily_features(
     tz: str = DEFAULT_TZ,
     dedupe_first: bool = False,
     workout_grain: str = "instant",
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """The 90-column daily feature table (plus ``user_id``), one row per user and recovery date.
 
@@ -283,15 +295,21 @@ def daily_features(
     row of each recovery date is kept afterwards; ``dedupe_first=True`` keeps
     the first row per date before the statistics, so each date takes one
     window slot. ``workout_grain`` is passed to ``day_workouts``.
+
+    Each user's timeline is cut into chunks of about ``chunk_rows`` rows that
+    carry the 29 rows before them (``operators.rolling.chunked_rows``), so an
+    account with a very long or dense timeline spreads over many tasks while
+    every frame stays exact; an ordinary user's history is one chunk.
     """
     facts = _facts_with_order(current_recoveries, current_sleeps, current_cycles, tz)
-    w = _user_order_window()
     if dedupe_first:
-        facts = _first_row_per_date(facts, w)
+        facts = _first_row_per_date(facts, chunk_rows)
+    rows = chunked_rows(facts, "user_id", list(_ORDER), "_r_created_at", _LOOKBACK, chunk_rows)
+    w = _chunk_order_window()
     total = F.col("slow_wave_sleep_time") + F.col("light_sleep_time") + F.col("rem_sleep_time")
     y_total = F.col("y_slow_wave_sleep_time") + F.col("y_light_sleep_time") + F.col("y_rem_sleep_time")
-    rolled = facts.select(
-        *facts.columns,
+    rolled = rows.select(
+        *rows.columns,
         total.alias("total_sleep_time"),
         y_total.alias("y_total_sleep_time"),
         acute_chronic_ratio("y_strain", w).alias("acute_chronic_strain"),
@@ -305,8 +323,10 @@ def daily_features(
         lagged_mean("recovery_score", w, 7, 5).alias("w_recovery_score"),
         lagged_mean("hrv_milli", w, 7, 5).alias("w_hrv_milli"),
         lagged_mean("resting_heart_rate", w, 7, 5).alias("w_resting_heart_rate"),
+        _repeat_date(w).alias("_repeat_date"),
     )
-    firsts = rolled if dedupe_first else _first_row_per_date(rolled, w)
+    keep = F.col("_own") if dedupe_first else F.col("_own") & ~F.col("_repeat_date")
+    firsts = rolled.where(keep)
 
     days = day_workouts(current_workouts, tz, workout_grain)
     same_day = days.select(
@@ -338,6 +358,7 @@ def latest_acute_chronic_ratio(
     current_cycles: DataFrame,
     days: int = 30,
     tz: str = DEFAULT_TZ,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Each user's acute-to-chronic strain ratio on their latest ``days`` recovery dates.
 
@@ -359,17 +380,17 @@ def latest_acute_chronic_ratio(
         F.col("id").alias("_y_cycle_id"),
         F.col("score.strain").alias("y_strain"),
     )
-    order = [F.col(c).asc_nulls_last() for c in ("_r_created_at", "cycle_id", "_y_cycle_id")]
-    w = Window.partitionBy("user_id").orderBy(*order)
-    rows = r.join(cy, ["user_id", _DAY], "left").select(
+    order = ["_r_created_at", "cycle_id", "_y_cycle_id"]
+    paired = chunked_rows(r.join(cy, ["user_id", _DAY], "left"), "user_id", order, "_r_created_at", _LOOKBACK, chunk_rows)
+    w = Window.partitionBy("user_id", "_chunk").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    rows = paired.select(
         "user_id",
         "recovery_date",
-        "_r_created_at",
-        "cycle_id",
-        "_y_cycle_id",
+        "_own",
         acute_chronic_ratio("y_strain", w).alias("acute_chronic_strain"),
+        _repeat_date(w).alias("_repeat_date"),
     )
-    firsts = _first_row_per_date(rows, w).select("user_id", "recovery_date", "acute_chronic_strain")
+    firsts = rows.where(F.col("_own") & ~F.col("_repeat_date")).select("user_id", "recovery_date", "acute_chronic_strain")
     return newest_rows(firsts, ["user_id"], "recovery_date", days)
 
 

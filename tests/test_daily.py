@@ -141,3 +141,23 @@ def test_dedupe_first_keeps_one_row_per_date(spark):
     df = daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"], dedupe_first=True)
     assert df.groupBy("user_id", "recovery_date").count().where("count > 1").count() == 0
     assert df.count() == run_daily_features(spark, data_dir("odd")).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_small_chunks_give_the_same_features(spark, scale):
+    from pulseframe.plans.daily import current_inputs, daily_features, latest_acute_chronic_ratio
+    from pulseframe.sources.tables import Tables
+
+    tables = Tables(spark, data_dir(scale))
+    c = current_inputs(tables)
+    chunked = daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"], chunk_rows=7)
+    assert_same_rows(chunked, duckdb_frame((PLANS / "daily_features.sql").read_text(), data_dir(scale)))
+    ratio = latest_acute_chronic_ratio(
+        tables.current("recoveries", ("user_id", "created_at")),
+        tables.current("cycles", ("user_id", "created_at", "score.strain")),
+        chunk_rows=5,
+    )
+    assert_same_rows(ratio, duckdb_frame((PLANS / "latest_acute_chronic_ratio.sql").read_text(), data_dir(scale)))
+    first = daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"], dedupe_first=True)
+    small = daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"], dedupe_first=True, chunk_rows=7)
+    assert first.exceptAll(small).count() == 0 and small.exceptAll(first).count() == 0
