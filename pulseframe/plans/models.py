@@ -45,10 +45,9 @@ from pulseframe.plans.training import (
     SPLIT_KEYS,
     SPLIT_SEED,
     complete_rows,
-    load_features,
+    shared_features,
     training_table,
 )
-from pulseframe.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -205,7 +204,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's training table, persisted once per session for the label fits."""
     key = (spark.sparkContext.applicationId, tables_dir)
     if key not in _TRAINING:
-        training = training_table(load_features(Tables(spark, tables_dir)))
+        training = training_table(shared_features(spark, tables_dir))
         _TRAINING[key] = training.persist(StorageLevel.MEMORY_AND_DISK)
     return _TRAINING[key]
 

@@ -10,6 +10,7 @@ become doubles. Missing flags are set before filling.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -234,12 +235,28 @@ def load_features(tables: Tables) -> DataFrame:
     return daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"])
 
 
+_FEATURES: dict[tuple[str, str], DataFrame] = {}
+
+
+def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's daily feature table, persisted once per session for the jobs built on it.
+
+    Training, serving, scoring and report jobs of one application read the same
+    feature table, as a nightly run stores it once; a new application computes
+    it afresh.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _FEATURES:
+        _FEATURES[key] = load_features(Tables(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _FEATURES[key]
+
+
 def run_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_table(load_features(Tables(spark, tables_dir)))
+    return training_table(shared_features(spark, tables_dir))
 
 
 def run_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving_table(load_features(Tables(spark, tables_dir)))
+    return serving_table(shared_features(spark, tables_dir))
 
 
 def run_model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,4 +272,4 @@ def run_workout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_approx_weekday_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_weekday_medians(load_features(Tables(spark, tables_dir)))
+    return approx_weekday_medians(shared_features(spark, tables_dir))
