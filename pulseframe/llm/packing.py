@@ -30,7 +30,7 @@ from pulseframe.llm.storage import Scratch
 from pulseframe.sources.tables import table_path
 
 SEQUENCE_TOKENS = 1024
-GRAIN = 4
+GRAIN = 16
 END_ID = 0
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, size int, place long"
@@ -120,11 +120,11 @@ def _best_patterns(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> np.n
     return pattern
 
 
-def solve_patterns(demand: dict[int, int], capacity: int, rounds: int = 4000) -> list[tuple[dict[int, int], int]]:
+def solve_patterns(demand: dict[int, int], capacity: int, rounds: int = 5000) -> list[tuple[dict[int, int], int]]:
     """``(pattern, uses)`` that together hold ``demand`` (pieces per size) exactly.
 
-    Revised simplex on the linear program that covers the demand with the fewest sequences; the
-    program stops when no pattern has a reduced cost, or after ``rounds`` pivots with a feasible one.
+    Revised simplex on the linear program that covers the demand with the fewest sequences; it stops
+    when no pattern could improve the program, or after ``rounds`` pivots with the best one so far.
     """
     sizes = np.array(sorted(size for size, n in demand.items() if n), int)
     left = np.array([demand[size] for size in sizes], float)

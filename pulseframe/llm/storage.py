@@ -7,8 +7,10 @@ and nothing earlier.
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,21 @@ def small_enough(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
 def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it is small, else as it is, for a shuffled join."""
     return F.broadcast(df) if small_enough(df, limit) else df
+
+
+def file_at(path: str) -> tuple[FileSystem, str]:
+    """File system and plain path of a file in a shared folder, for tasks that write or read files."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", re.sub(r"^file:/+", "file:///", path)))
+
+
+def write_file(path: str, data: bytes) -> None:
+    files, plain = file_at(path)
+    files.create_dir(plain.rsplit("/", 1)[0], recursive=True)
+    with files.open_output_stream(plain) as out:
+        out.write(data)
+
+
+def read_file(path: str) -> bytes:
+    files, plain = file_at(path)
+    with files.open_input_stream(plain) as source:
+        return source.read()
