@@ -16,6 +16,7 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,17 @@ def score(docs: DataFrame, model: OrdinalModel, min_probability: float = MIN_PRO
     )
 
 
+def keep_accepted(docs: DataFrame, model: OrdinalModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """Rows of ``docs`` whose text the model accepts, with their columns as they were."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def accepted(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.at_least(text)[-1] >= min_probability for text in texts])
+
+    return docs.filter(accepted("text"))
+
+
 def fit_on_ratings(docs: DataFrame, labels: DataFrame, limit: int = MAX_RATED) -> OrdinalModel:
     rows = rated_documents(docs, labels, limit).toPandas()
     return fit_ordinal(rows["text"].tolist(), rows["grade"].to_numpy())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm.storage import Scratch, small_enough
+from pulseframe.llm.storage import Scratch, sized, small_enough
 from pulseframe.sources.tables import table_path
 
 MIN_WORDS = 50
@@ -114,15 +114,16 @@ def measure(text: Column) -> Column:
     )
 
 
+def _fails(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``(doc_id, host, <measures>, base_failed)`` for every row of ``docs(doc_id, source, text)``."""
     return (
         docs.select("doc_id", F.col("source").alias("host"), measure(F.col("text")).alias("m"))
         .select("doc_id", "host", *[f"m.{name}" for name in MEASURES])
-        .withColumn(
-            "base_failed",
-            (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
-        )
+        .withColumn("base_failed", _fails(F.col("n_words"), F.col("n_repeat_words")))
     )
 
 
@@ -180,6 +181,18 @@ def judge(docs: DataFrame, max_host_rate: float = MAX_HOST_FAILURE_RATE) -> Data
     return joined.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"))
 
 
+def keep_passing(docs: DataFrame, max_host_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+    """``docs`` without the documents that fail.
+
+    If one of several rows with an id fails, all of them go. Rows with a null id are judged by the
+    base rules only.
+    """
+    failed = judge(docs, max_host_rate).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    failed = sized(Scratch(docs.sparkSession, "quality-rules").keep(failed, "failed-documents"))
+    nameless = _let(measure(F.col("text")), lambda m: ~_fails(m["n_words"], m["n_repeat_words"]))
+    return docs.join(failed, "doc_id", "left_anti").filter(F.when(F.col("doc_id").isNull(), nameless).otherwise(True))
+
+
 def run_document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base measures and verdict of every document."""
     return judge(spark.read.parquet(table_path(tables_dir, "documents")))

@@ -14,6 +14,7 @@ search and drops the covered bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 from io import BytesIO
 from uuid import uuid4
 
@@ -308,9 +309,10 @@ def _removed(shard: Shard, repeated: np.ndarray, parts: int, answers: dict[int,
 
 
 def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, part_bytes: int = PART_BYTES) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_bytes, n_removed, n_spans, kept, digest)`` for every row of ``docs(doc_id, text)``.
 
-    ``kept`` holds the remaining bytes of the text in UTF-8, joined. Null texts are empty. Rows that
+    ``kept`` holds the remaining bytes of the text in UTF-8, joined, and ``digest`` the SHA-256 of the
+    whole text. Null texts are empty. Rows that
     share an id are one document as to what is earlier. Rows with a null id keep all their text and
     remove none from others.
     """
@@ -355,18 +357,40 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, part_bytes:
             mine = gone[start:end]
             spans = int(np.count_nonzero(mine[1:] & ~mine[:-1]) + (len(mine) > 0 and mine[0]))
             kept = np.frombuffer(text, np.uint8)[~mine].tobytes() if spans else text
-            out.append((doc_id if known else None, len(text), len(text) - len(kept), spans, kept))
+            out.append((doc_id if known else None, len(text), len(text) - len(kept), spans, kept, sha256(text).digest()))
             start = end
-        frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "digest"])
         return frame.astype({"doc_id": "Int64"})
 
     return (
         answered.unionByName(whole)
         .groupBy("path")
-        .applyInPandas(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .applyInPandas(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, digest binary")
     )
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and ``n_chars`` to match.
+
+    Characters that lose some of their bytes go entirely. Rows with a null id stay as they are.
+    """
+
+    @F.pandas_udf("string")
+    def whole_characters(data: pd.Series) -> pd.Series:
+        return data.map(lambda kept: kept.decode("utf-8", "ignore"))
+
+    cleaned = remove_repeats(docs).filter("n_removed > 0").select("doc_id", "digest", "kept")
+    cleaned = Scratch(docs.sparkSession, "suffixes").keep(cleaned.dropDuplicates(["doc_id", "digest"]), "cut")
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    joined = docs.select("*", digest).join(cleaned, ["doc_id", "digest"], "left")
+    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole_characters(F.coalesce("kept", F.lit(b""))))
+    changed = joined.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(length))
+    return changed.select(*docs.columns)
+
+
 def run_documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing earlier documents' passages takes from every document, and a digest of the rest."""
     cleaned = remove_repeats(spark.read.parquet(table_path(tables_dir, "documents")))

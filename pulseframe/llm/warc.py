@@ -115,7 +115,7 @@ def write_crawl(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTE
                     path = f"{folder}/{uuid4().hex}.warc.gz"
                     files, plain = file_at(path)
                     files.create_dir(plain.rsplit("/", 1)[0], recursive=True)
-                    out, packer, size = files.open_output_stream(plain), zlib.compressobj(4, wbits=GZIP), 0
+                    out, packer, size = files.open_output_stream(plain, compression=None), zlib.compressobj(4, wbits=GZIP), 0
                 text = record(page_id, url, (html or "").encode("utf-8", "surrogatepass"), refers_to)
                 out.write(packer.compress(text))
                 size += len(text)
