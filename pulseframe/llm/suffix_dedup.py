@@ -181,7 +181,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     keys = np.zeros(len(data), np.uint64)
     for n in range(length):
         keys = keys << np.uint64(9) | padded[n : n + len(data)]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranked = keys[order]
     group = np.empty(len(data) + 1, np.int64)
     firsts = np.append(True, ranked[1:] != ranked[:-1])[: len(data)]
@@ -195,7 +195,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         members = order[open_slots]
         head = group[members]
         keys = head << 32 | group[np.minimum(members + length, len(data))]
-        inner = np.argsort(keys, kind="stable")
+        inner = np.argsort(keys)
         order[open_slots], keys = members[inner], keys[inner]
         firsts[open_slots] = np.append(True, keys[1:] != keys[:-1])
         starts = np.maximum.accumulate(np.where(firsts, np.arange(len(data)), 0)) + 1
