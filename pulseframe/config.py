@@ -8,6 +8,8 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_TZ = "America/Chicago"
@@ -35,13 +37,24 @@ def build_session(master: str | None = None, app_name: str = "pulseframe", **con
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for a job's tables: the output setting, else the warehouse folder."""
+    """Folder for a job's tables: the output setting, else the warehouse folder.
+
+    Raises on a cluster whose warehouse folder was left at its default, which is the driver's own disk.
+    """
     root = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if not root:
+        context = spark.sparkContext
+        if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+            raise ValueError(f"set {OUTPUT_DIR_SETTING} or spark.sql.warehouse.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/pulseframe"
     return "/".join([root.rstrip("/"), *parts])
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for one run of a job, so that runs never replace each other's tables."""
+    return output_dir(spark, *parts, uuid4().hex)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; one under the output folder only when unset."""
     current = spark.sparkContext.getCheckpointDir()

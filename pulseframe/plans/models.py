@@ -36,7 +36,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.config import output_dir
+from pulseframe.config import run_dir
 from pulseframe.operators.boosting import BoostedTrees, boost, stopping_round
 from pulseframe.operators.split import hash_fraction_below, train_test_label
 from pulseframe.plans.training import (
@@ -48,6 +48,7 @@ from pulseframe.plans.training import (
     shared_features,
     training_table,
 )
+from pulseframe.sources.tables import tables_state
 
 
 @dataclass(frozen=True)
@@ -196,14 +197,18 @@ def fit_label(
     return fit
 
 
-_FITS: dict[tuple[str, str, str, tuple[str, ...]], LabelFit] = {}
-_TRAINING: dict[tuple[str, str], DataFrame] = {}
+_FITS: dict[tuple, LabelFit] = {}
+_TRAINING: dict[tuple, DataFrame] = {}
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's training table, persisted once per session for the label fits."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, tables_state(spark, tables_dir))
     if key not in _TRAINING:
+        for old in [k for k in _TRAINING if k[:2] == key[:2]]:
+            _TRAINING.pop(old).unpersist()
+        for old in [k for k in _FITS if k[:2] == key[:2]]:
+            _FITS.pop(old).rows.unpersist()
         training = training_table(shared_features(spark, tables_dir))
         _TRAINING[key] = training.persist(StorageLevel.MEMORY_AND_DISK)
     return _TRAINING[key]
@@ -216,7 +221,7 @@ def fitted(
 
     A request for some of the models is served by an earlier fit of all three.
     """
-    base = (spark.sparkContext.applicationId, tables_dir, label)
+    base = (spark.sparkContext.applicationId, tables_dir, tables_state(spark, tables_dir), label)
     for key in ((*base, MODEL_NAMES), (*base, tuple(models))):
         if key in _FITS and all(m in _FITS[key].models for m in models):
             return _FITS[key]
@@ -286,14 +291,14 @@ def stopping_summary(spark: SparkSession, fit: LabelFit) -> DataFrame:
     )
 
 
-def ridge_model_dir(spark: SparkSession, label: str, root: str | None = None) -> str:
-    return f"{root or output_dir(spark, 'models')}/ridge_{label}"
+def ridge_model_dir(root: str, label: str) -> str:
+    return f"{root}/ridge_{label}"
 
 
 def save_ridge_models(spark: SparkSession, fits: dict[str, LabelFit], root: str | None = None) -> dict[str, str]:
-    paths = {}
+    paths, root = {}, root or run_dir(spark, "models")
     for label, fit in fits.items():
-        path = ridge_model_dir(spark, label, root)
+        path = ridge_model_dir(root, label)
         fit.models["ridge"].write().overwrite().save(path)
         paths[label] = path
     return paths
@@ -311,15 +316,17 @@ def ridge_expression(model: PipelineModel) -> tuple[Column, tuple[str, ...]]:
 
 
 def export_ridge_models(spark: SparkSession, fits: dict[str, LabelFit], training: DataFrame, root: str | None = None):
-    """Store each ridge model, reload it and compare its predictions with the fitted model."""
+    """Store each ridge model, reload it and compare its predictions with the fitted model.
+
+    All rows whose features are complete are scored, also those without the label.
+    """
     paths = save_ridge_models(spark, fits, root)
     frames = []
     for label, fit in fits.items():
         reloaded = PipelineModel.load(paths[label])
-        rows = complete_rows(training, label).select(*SPLIT_KEYS, *[F.col(c).cast("double") for c in fit.features])
-        mem = fit.models["ridge"].transform(rows).select(*SPLIT_KEYS, F.col("prediction").alias("p_mem"))
-        disk = reloaded.transform(rows).select(*SPLIT_KEYS, F.col("prediction").alias("p_disk"))
-        both = mem.join(disk, list(SPLIT_KEYS), "inner")
+        rows = training.select(*[F.col(c).cast("double") for c in fit.features]).dropna()
+        fresh = fit.models["ridge"].transform(rows).withColumnRenamed("prediction", "p_mem").drop("features")
+        both = reloaded.transform(fresh).withColumnRenamed("prediction", "p_disk")
         frames.append(
             both.agg(
                 F.count(F.lit(1)).alias("rows_scored"),
@@ -353,8 +360,8 @@ def run_hrv_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _models_for(spark, tables_dir, "hrv_milli")
 
 
-def _per_label(spark: SparkSession, tables_dir: str, build) -> DataFrame:
-    frames = [build(fitted(spark, tables_dir, label)) for label in LABELS]
+def _per_label(spark: SparkSession, tables_dir: str, build, models: tuple[str, ...] = MODEL_NAMES) -> DataFrame:
+    frames = [build(fitted(spark, tables_dir, label, models=models)) for label in LABELS]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -362,15 +369,15 @@ def _per_label(spark: SparkSession, tables_dir: str, build) -> DataFrame:
 
 
 def run_tree_split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_label(spark, tables_dir, lambda fit: tree_split_features(spark, fit))
+    return _per_label(spark, tables_dir, lambda fit: tree_split_features(spark, fit), ("decision_tree",))
 
 
 def run_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_label(spark, tables_dir, lambda fit: feature_importance(spark, fit))
+    return _per_label(spark, tables_dir, lambda fit: feature_importance(spark, fit), ("boosted_trees",))
 
 
 def run_boosted_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_label(spark, tables_dir, lambda fit: stopping_summary(spark, fit))
+    return _per_label(spark, tables_dir, lambda fit: stopping_summary(spark, fit), ("boosted_trees",))
 
 
 def run_prediction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,5 +385,5 @@ def run_prediction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_export_ridge_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fits = {label: fitted(spark, tables_dir, label) for label in LABELS}
+    fits = {label: fitted(spark, tables_dir, label, models=("ridge",)) for label in LABELS}
     return export_ridge_models(spark, fits, training_rows(spark, tables_dir))

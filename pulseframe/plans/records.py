@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.config import output_dir
+from pulseframe.config import run_dir
 from pulseframe.functions.columns import flatten
 from pulseframe.operators.ranges import date_bounds, overlap_condition
 from pulseframe.operators.versions import current_where, version_counts
@@ -40,7 +40,7 @@ def latest_record_versions(tables: Tables, out_dir: str | None = None) -> DataFr
     Writes one current-version table per dataset under ``out_dir`` (replacing
     earlier copies) and returns the summary read back from those tables.
     """
-    out_dir = out_dir or output_dir(tables.spark, "current")
+    out_dir = out_dir or run_dir(tables.spark, "current")
     frames = []
     for name in DATASET_NAMES:
         path = f"{out_dir}/{name}"
@@ -72,7 +72,7 @@ def validate_raw_records(tables: Tables, quarantine_dir: str | None = None) -> D
     that id).
     """
     spark = tables.spark
-    quarantine_dir = quarantine_dir or output_dir(spark, "quarantine", "records")
+    quarantine_dir = quarantine_dir or run_dir(spark, "quarantine", "records")
     results = []
     for name in DATASET_NAMES:
         key = record_key(name)

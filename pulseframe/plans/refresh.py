@@ -5,10 +5,16 @@ succeeded, a marker table under ``<root>/<run_id>/_done/<step>`` (Spark marks
 a completed write with ``_SUCCESS``). Running again with the same ``run_id``
 skips the steps that already completed and resumes at the first one that did
 not, so a failed night is finished by simply rerunning it.
+
+Each night merges its pages into the tables that the night before left, so records
+stay after their pages are gone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from zlib import crc32
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +22,6 @@ from pyspark.sql import functions as F
 from pulseframe.config import output_dir
 from pulseframe.plans.ingest import quarantine_bad_pages, upsert_landed_records
 from pulseframe.plans.models import fit_label, save_ridge_models
-from pulseframe.operators.versions import newest_per_key
 from pulseframe.plans.reports import (
     SCORED_LABELS,
     recovery_report,
@@ -24,10 +29,8 @@ from pulseframe.plans.reports import (
     score_with_models,
     workout_report,
 )
-from pulseframe.plans.daily import daily_features
-from pulseframe.plans.training import serving_table, training_table
-from pulseframe.schemas import DATASET_NAMES, record_key
-from pulseframe.sources.tables import Tables
+from pulseframe.plans.training import load_features, serving_table, training_table
+from pulseframe.sources.tables import Tables, table_path, tables_state
 from pulseframe.streaming.buckets import path_exists
 
 STEPS = (
@@ -48,14 +51,17 @@ def nightly_refresh(
     run_id: str,
     root: str | None = None,
     reuse_models: str | None = None,
+    merged_before: str | None = None,
 ) -> DataFrame:
     """Run or resume one night's refresh; returns each step's status and output folder.
 
     ``reuse_models`` names a folder of stored ridge models to score with
-    instead of refitting.
+    instead of refitting. ``merged_before`` is the folder of tables to merge into, by default
+    ``tables_dir``, which always gives the landed pages.
     """
     base = f"{root or output_dir(spark, 'refresh')}/{run_id}"
-    tables = Tables(spark, tables_dir)
+    pages = Tables(spark, tables_dir).api_pages
+    stored_tables = Tables(spark, merged_before or tables_dir)
     status: list[tuple[str, str, str]] = []
 
     def marker(step: str) -> str:
@@ -72,18 +78,12 @@ def nightly_refresh(
         )
         status.append((step, "done", path))
 
-    run("quarantine", lambda p: quarantine_bad_pages(tables.api_pages, p))
+    run("quarantine", lambda p: quarantine_bad_pages(pages, p))
 
-    run("merge", lambda p: upsert_landed_records(tables, tables.api_pages, p))
-    merged = {
-        name: newest_per_key(spark.read.parquet(f"{base}/merge/{name}").drop("source"), [record_key(name)])
-        for name in DATASET_NAMES
-    }
+    run("merge", lambda p: upsert_landed_records(stored_tables, pages, p))
     run(
         "features",
-        lambda p: daily_features(
-            merged["recoveries"], merged["sleeps"], merged["cycles"], merged["workouts"]
-        ).write.mode("overwrite").parquet(p),
+        lambda p: load_features(Tables(spark, f"{base}/merge")).write.mode("overwrite").parquet(p),
     )
     features = spark.read.parquet(f"{base}/features")
 
@@ -108,5 +108,27 @@ def nightly_refresh(
     )
 
 
+def finished_merges(spark: SparkSession, root: str) -> list[str]:
+    """Runs under ``root`` whose merge is complete, in the order in which they finished it."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_done/merge/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [
+        file.getPath().getParent().getParent().getParent().getName()
+        for file in sorted(found, key=lambda file: file.getModificationTime())
+    ]
+
+
 def run_nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nightly_refresh(spark, tables_dir, run_id="nightly")
+    """Refresh from the pages now in the folder, on top of its latest finished merge.
+
+    The run is named for the date and the state of the input, so a rerun resumes a stopped night and
+    new pages start a new one.
+    """
+    root = output_dir(spark, "refresh", f"{crc32(tables_dir.encode()):08x}")
+    pages = spark.read.parquet(table_path(tables_dir, "api_pages"))
+    landed = pages.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(page_id, endpoint, fetched_at, body))")).first()
+    state = crc32(repr((tables_state(spark, tables_dir), *landed)).encode())
+    run_id = f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d}-{state:08x}"
+    earlier = [name for name in finished_merges(spark, root) if name != run_id]
+    merged_before = f"{root}/{earlier[-1]}/merge" if earlier else None
+    return nightly_refresh(spark, tables_dir, run_id, root, merged_before=merged_before)

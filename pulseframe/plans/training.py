@@ -19,7 +19,7 @@ from pulseframe.functions.columns import recovery_band
 from pulseframe.operators.impute import fill_with_group_stat, missing_flags
 from pulseframe.operators.split import train_test_label
 from pulseframe.plans.daily import current_inputs, daily_features
-from pulseframe.sources.tables import Tables
+from pulseframe.sources.tables import Tables, tables_state
 
 # Columns filled with a minimum rather than a median.
 MIN_FILL_COLUMNS = (
@@ -235,7 +235,7 @@ def load_features(tables: Tables) -> DataFrame:
     return daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"])
 
 
-_FEATURES: dict[tuple[str, str], DataFrame] = {}
+_FEATURES: dict[tuple, DataFrame] = {}
 
 
 def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,10 +243,12 @@ def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Training, serving, scoring and report jobs of one application read the same
     feature table, as a nightly run stores it once; a new application computes
-    it afresh.
+    it afresh, and so does a change of the folder's files.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, tables_state(spark, tables_dir))
     if key not in _FEATURES:
+        for old in [k for k in _FEATURES if k[:2] == key[:2]]:
+            _FEATURES.pop(old).unpersist()
         _FEATURES[key] = load_features(Tables(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     return _FEATURES[key]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def tables_state(spark: SparkSession, root: str) -> int:
+    """Number that changes when a file of the record tables under ``root`` is added, replaced or removed."""
+    configuration, state = spark._jsc.hadoopConfiguration(), []
+    for name in DATASETS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(configuration).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return crc32(repr(sorted(state)).encode())
+
+
 @dataclass(frozen=True)
 class Tables:
     """The record and user tables under one folder."""

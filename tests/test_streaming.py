@@ -63,7 +63,7 @@ def test_scoring_stream_matches_batch_scores(spark, scratch_dir):
     training = training_table(load_features(tables))
     fits = {label: fit_label(training, label, models=("ridge",)) for label in SCORED_LABELS}
     save_ridge_models(spark, fits, f"{scratch_dir}/models")
-    models = load_ridge_models(spark, f"{scratch_dir}/models")
+    models = load_ridge_models(f"{scratch_dir}/models")
     sources = {name: f"{scratch_dir}/in/{name}" for name in DATASET_NAMES}
     halves = {name: _halves(tables.read(name), "updated_at") for name in DATASET_NAMES}
     for step in (0, 1):
