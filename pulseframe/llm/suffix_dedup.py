@@ -30,8 +30,9 @@ from pulseframe.sources.tables import table_path
 LENGTH = 50
 #: Length of the short strings whose smallest hash marks a window.
 MARK = 16
-SHARD_BYTES = 16 << 20
-PART_BYTES = 8 << 20
+SHARD_BYTES = 8 << 20
+PART_BYTES = 4 << 20
+BLOCK = 1 << 20
 #: Log2 of the largest bit map of repeated marks: 2 ** 31 bits are 256 MB.
 MAX_MAP = 31
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -67,18 +68,31 @@ class Shard:
         self.texts = table["text"].to_pylist()
         self.buffer = b"".join(self.texts)
         self.ends = np.cumsum([len(text) for text in self.texts], dtype=np.int64)
-        data = np.frombuffer(self.buffer, np.uint8)
-        marks = window_marks(data)
-        # A stretch is a run of windows with one mark; windows across two documents belong to none.
-        fresh = np.flatnonzero(marks[1:] != marks[:-1]) + 1
-        borders = np.concatenate([self.ends, np.maximum(self.ends - LENGTH + 1, 0), [0]])
-        starts = np.unique(np.concatenate([fresh, borders[borders < len(marks)]])) if len(marks) else fresh
+        starts, marks = self._stretches()
         doc = np.searchsorted(self.ends, starts, "right")
-        inside = starts + LENGTH <= self.ends[np.minimum(doc, len(self.ends) - 1)] if len(starts) else starts > 0
-        stops = np.append(starts[1:], len(marks))
-        inside = inside & (self.known[doc] if len(doc) else inside)
-        self.starts, self.windows, self.doc = starts[inside], (stops - starts)[inside], doc[inside]
-        self.marks = marks[self.starts]
+        stops = np.append(starts[1:], max(len(self.buffer) - LENGTH + 1, 0))
+        inside = np.zeros(len(starts), bool)
+        if len(starts):
+            inside = (starts + LENGTH <= self.ends[doc]) & self.known[doc]
+        self.starts, self.windows = starts[inside], (stops - starts)[inside]
+        self.doc, self.marks = doc[inside], marks[inside]
+
+    def _stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and mark of each run of windows with one mark, a block of text at a time.
+
+        Runs also end where a document has its last window, so that the windows across two
+        documents are runs of their own.
+        """
+        data = np.frombuffer(self.buffer, np.uint8)
+        borders = np.unique(np.concatenate([self.ends, np.maximum(self.ends - LENGTH + 1, 0)]))
+        starts, marks = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for at in range(0, len(data) - LENGTH + 1, BLOCK):
+            block = window_marks(data[at : at + BLOCK + LENGTH - 1])
+            within = borders[np.searchsorted(borders, at) : np.searchsorted(borders, at + len(block))] - at
+            fresh = np.unique(np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1, within]))
+            starts.append(fresh + at)
+            marks.append(block[fresh])
+        return np.concatenate(starts), np.concatenate(marks)
 
     def candidates(self, repeated: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
         """Stretches whose mark is in the bit map, ordered by merge part, and their parts."""
@@ -293,7 +307,7 @@ def _sent(shard: Shard, repeated: np.ndarray, parts: int) -> Iterator[tuple]:
 
 def _removed(shard: Shard, repeated: np.ndarray, parts: int, answers: dict[int, tuple[bytes, bytes]]) -> np.ndarray:
     """Whether each byte of the shard is covered by a window seen in an earlier document."""
-    change = np.zeros(len(shard.buffer) + 1, np.int32)
+    covered = [np.empty(0, np.int64)]
     for part, number, chosen, which in _sent(shard, repeated, parts):
         starts, first = (np.frombuffer(blob, kind) for blob, kind in zip(answers[part], (np.uint32, np.int64)))
         windows = np.array([len(s) - LENGTH + 1 for s in number])
@@ -302,10 +316,14 @@ def _removed(shard: Shard, repeated: np.ndarray, parts: int, answers: dict[int,
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         asked = np.repeat(begins[which], n) + step
         earlier = first[np.searchsorted(starts, asked, "right") - 1] < np.repeat(shard.ids[shard.doc[chosen]], n)
-        at = (np.repeat(shard.starts[chosen], n) + step)[earlier]
-        change[: len(shard.buffer)] += np.bincount(at, minlength=len(shard.buffer)).astype(np.int32)
-        np.subtract.at(change, at + LENGTH, 1)
-    return np.cumsum(change[:-1]) > 0
+        covered.append((np.repeat(shard.starts[chosen], n) + step)[earlier])
+    at = np.sort(np.concatenate(covered))
+    # Windows closer than their length cover one run of bytes.
+    cuts = np.flatnonzero(np.diff(at, prepend=-LENGTH - 1) > LENGTH)
+    gone = np.zeros(len(shard.buffer), bool)
+    for start, stop in zip(at[cuts].tolist(), (at[np.append(cuts[1:], len(at)) - 1] + LENGTH).tolist() if len(at) else []):
+        gone[start:stop] = True
+    return gone
 
 
 def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, part_bytes: int = PART_BYTES) -> DataFrame:

@@ -140,6 +140,13 @@ def test_repeats_are_removed_as_by_brute_force(docs, rows, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeats_at_the_end_of_the_last_document_go(spark):
+    shared = sentence(9, 30)
+    frame = spark.createDataFrame([(1, shared), (2, "new " + shared)], "doc_id long, text string")
+    got = {r["doc_id"]: bytes(r["kept"]) for r in suffix_dedup.remove_repeats(frame.coalesce(1)).collect()}
+    assert got == {1: shared.encode(), 2: b"new "}
+
+
 def test_suffixes_are_sorted_with_their_common_prefixes():
     for data in (b"banana" * 9 + b"\0\0\0", b"a" * 70, bytes(random.Random(1).choices(b"ab\0", k=400))):
         array = np.frombuffer(data, np.uint8)
