@@ -249,8 +249,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int, lanes: int
     return shared[order]
 
 
-def first_documents(stretches: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First document of each window of each stretch, one after the other, and where each stretch's begin."""
+def first_documents(stretches: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """First document of each window of each stretch, one stretch after the other."""
     data = np.frombuffer(b"".join(stretches), np.uint8)
     sizes = np.array([len(s) for s in stretches])
     begins = np.cumsum(sizes) - sizes
@@ -264,23 +264,31 @@ def first_documents(stretches: list[bytes], docs: np.ndarray) -> tuple[np.ndarra
     first = np.repeat(np.minimum.reduceat(doc[order], cuts), np.diff(np.append(cuts, len(order))))
     by_place = np.empty(len(data), np.int64)
     by_place[order] = first
-    windows = sizes - LENGTH + 1
-    return by_place[valid], np.cumsum(windows) - windows
+    return by_place[valid]
 
 
 def _merge_part(rows: pd.DataFrame) -> pd.DataFrame:
     """Answer every shard's stretches of one merge part with the first document of their windows."""
-    sent, known = [], {}
-    for text, sizes, docs in zip(rows["text"], rows["sizes"], rows["docs"]):
+    sent, known, mark_of = [], {}, {}
+    for text, sizes, docs, marks in zip(rows["text"], rows["sizes"], rows["docs"], rows["marks"]):
         stops = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist()
         stretches = [text[a:b] for a, b in zip([0, *stops], stops)]
         for stretch, doc in zip(stretches, np.frombuffer(docs, np.int64).tolist()):
             if known.get(stretch, doc) >= doc:
                 known[stretch] = doc
+        mark_of.update(zip(stretches, np.frombuffer(marks, np.uint64).tolist()))
         sent.append(stretches)
     number = {stretch: n for n, stretch in enumerate(known)}
-    first, begins = first_documents(list(known), np.fromiter(known.values(), np.int64, len(known)))
-    counts = np.diff(np.append(begins, len(first)))
+    distinct, docs = list(known), np.fromiter(known.values(), np.int64, len(known))
+    counts = np.array([len(stretch) - LENGTH + 1 for stretch in distinct])
+    begins = np.cumsum(counts) - counts
+    first = np.repeat(docs, counts)
+    # Equal windows have equal marks, so a stretch whose mark no other has shares no window.
+    _, same, times = np.unique([mark_of[s] for s in distinct], return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(times[same] > 1)
+    if len(mixed):
+        in_mixed = np.repeat(times[same] > 1, counts)
+        first[in_mixed] = first_documents([distinct[n] for n in mixed], docs[mixed])
     answers = []
     for stretches in sent:
         mine = np.array([number[s] for s in stretches])
@@ -350,15 +358,16 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, part_bytes:
                 rows = []
                 for part, number, chosen, which in _sent(shard, repeated.value, parts):
                     # Documents are in the order of their ids, so a stretch's first mention is its earliest.
-                    first = shard.ids[shard.doc[chosen[np.unique(which, return_index=True)[1]]]]
+                    mention = chosen[np.unique(which, return_index=True)[1]]
+                    first, marks = shard.ids[shard.doc[mention]], shard.marks[mention]
                     sizes = np.array([len(s) for s in number], np.uint32)
-                    rows.append((path, part, b"".join(number), sizes.tobytes(), first.astype(np.int64).tobytes()))
+                    rows.append((path, part, b"".join(number), sizes.tobytes(), first.astype(np.int64).tobytes(), marks.tobytes()))
                 columns = [pa.array(c) for c in zip(*rows)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays(columns, ["path", "part", "text", "sizes", "docs"])
+                    yield pa.RecordBatch.from_arrays(columns, ["path", "part", "text", "sizes", "docs", "marks"])
 
     answered = (
-        tasks.mapInArrow(send, "path string, part long, text binary, sizes binary, docs binary")
+        tasks.mapInArrow(send, "path string, part long, text binary, sizes binary, docs binary, marks binary")
         .groupBy("part")
         .applyInPandas(_merge_part, "path string, part long, starts binary, first binary")
     )
