@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-from base64 import b64decode
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache

@@ -50,7 +50,6 @@ def bloom_filter(entries: DataFrame, max_blocks: int = MAX_BLOCKS) -> np.ndarray
     """Filter of ``entries(entry)`` as one row of eight 64-bit words per block, one bit set in each word."""
     blocks = max(1, min(max_blocks, entries.count() // ENTRIES_PER_BLOCK))
     words = F.sequence(F.lit(0), F.lit(WORDS_PER_BLOCK - 1))
-    position = F.expr(f"CAST(shiftright(hash, 6 * word) & 63 AS INT)")
     bits = (
         entries.select(_block(F.col("entry"), blocks).alias("block"), F.xxhash64("entry").alias("hash"))
         .select("block", "hash", F.explode(words).alias("word"))

@@ -234,7 +234,8 @@ def vector_links(graphs: DataFrame, least: float) -> DataFrame:
     others = graphs.select(F.col("shard").alias("other_shard"), F.col("path").alias("other"))
     pairs = graphs.select("path", later).join(others, "other_shard").select("path", "other")
     one_way = pairs.repartition(count * (count + 1) // 2).mapInArrow(search, "a long, b long")
-    return one_way.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")).select("link.*").distinct()
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return one_way.select(F.explode(both).alias("link")).select("link.*").distinct()
 
 
 def vector_groups(vectors: DataFrame, least: float = MIN_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -275,7 +276,11 @@ def vector_groups(vectors: DataFrame, least: float = MIN_COSINE, shard_rows: int
     )
     return (
         rows.join(groups, "embedding", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        .select(
+            "vec_id",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
     )
 
