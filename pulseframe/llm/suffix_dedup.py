@@ -33,6 +33,8 @@ MARK = 16
 SHARD_BYTES = 8 << 20
 PART_BYTES = 4 << 20
 BLOCK = 1 << 20
+#: Text that one suffix array of a merge part covers, unless a single mark has more.
+ARRAY_BYTES = 1 << 20
 #: Log2 of the largest bit map of repeated marks: 2 ** 31 bits are 256 MB.
 MAX_MAP = 31
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -267,6 +269,19 @@ def first_documents(stretches: list[bytes], docs: np.ndarray) -> np.ndarray:
     return by_place[valid]
 
 
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position of runs with these starts and lengths, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _by_mark(mixed: np.ndarray, mark: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """``mixed`` in groups of about ``ARRAY_BYTES``, all stretches of a mark in one group."""
+    mixed = mixed[np.argsort(mark[mixed], kind="stable")]
+    _, first, number = np.unique(mark[mixed], return_index=True, return_inverse=True)
+    group = (np.cumsum(sizes[mixed]) // ARRAY_BYTES)[first][number]
+    return np.split(mixed, np.flatnonzero(np.diff(group)) + 1)
+
+
 def _merge_part(rows: pd.DataFrame) -> pd.DataFrame:
     """Answer every shard's stretches of one merge part with the first document of their windows."""
     sent, known, mark_of = [], {}, {}
@@ -286,15 +301,12 @@ def _merge_part(rows: pd.DataFrame) -> pd.DataFrame:
     # Equal windows have equal marks, so a stretch whose mark no other has shares no window.
     _, same, times = np.unique([mark_of[s] for s in distinct], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(times[same] > 1)
-    if len(mixed):
-        in_mixed = np.repeat(times[same] > 1, counts)
-        first[in_mixed] = first_documents([distinct[n] for n in mixed], docs[mixed])
+    for group in _by_mark(mixed, same, counts + LENGTH - 1) if len(mixed) else []:
+        first[_positions(begins[group], counts[group])] = first_documents([distinct[n] for n in group], docs[group])
     answers = []
     for stretches in sent:
         mine = np.array([number[s] for s in stretches])
-        n = counts[mine]
-        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begins[mine], n)
-        values = first[at]
+        values = first[_positions(begins[mine], counts[mine])]
         # Runs of windows with the same first document are one entry.
         starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
         answers.append((starts.astype(np.uint32).tobytes(), values[starts].tobytes()))
@@ -315,17 +327,16 @@ def _sent(shard: Shard, repeated: np.ndarray, parts: int) -> Iterator[tuple]:
 
 def _removed(shard: Shard, repeated: np.ndarray, parts: int, answers: dict[int, tuple[bytes, bytes]]) -> np.ndarray:
     """Whether each byte of the shard is covered by a window seen in an earlier document."""
-    covered = [np.empty(0, np.int64)]
+    seen = np.zeros(len(shard.buffer), bool)
     for part, number, chosen, which in _sent(shard, repeated, parts):
         starts, first = (np.frombuffer(blob, kind) for blob, kind in zip(answers[part], (np.uint32, np.int64)))
         windows = np.array([len(s) - LENGTH + 1 for s in number])
         begins = np.cumsum(windows) - windows
         n = shard.windows[chosen]
-        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        asked = np.repeat(begins[which], n) + step
+        asked = _positions(begins[which], n)
         earlier = first[np.searchsorted(starts, asked, "right") - 1] < np.repeat(shard.ids[shard.doc[chosen]], n)
-        covered.append((np.repeat(shard.starts[chosen], n) + step)[earlier])
-    at = np.sort(np.concatenate(covered))
+        seen[_positions(shard.starts[chosen], n)[earlier]] = True
+    at = np.flatnonzero(seen)
     # Windows closer than their length cover one run of bytes.
     cuts = np.flatnonzero(np.diff(at, prepend=-LENGTH - 1) > LENGTH)
     gone = np.zeros(len(shard.buffer), bool)
