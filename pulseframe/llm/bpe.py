@@ -96,18 +96,28 @@ class Transducer:
             known = self._pairs[before << 32 | token] = self._follows(None, token) and self._apart(before, token)
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _extended(self, state: int, byte: int) -> tuple[int, ...]:
+        """Tokens of a state's bytes and one more."""
         before, pending, prefixes = self._states[state]
         text = pending + bytes((byte,))
         for start, path in prefixes:
             token = self.ranks.get(text[start:])
             if token is not None and self._follows(path[-1] if path else before, token):
-                whole = (*path, token)
-                break
+                return (*path, token)
+        raise ValueError(f"the vocabulary has no encoding of {text!r}")
+
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        whole = self._extended(state, byte)
+        before, pending, prefixes = self._states[state]
+        text = pending + bytes((byte,))
         alive = [prefix for prefix in prefixes if text[prefix[0] :] in self.openings]
-        final = 0
-        while final < len(whole) and all(path[final : final + 1] == whole[final : final + 1] for _, path in alive):
-            final += 1
+        final = len(whole)
+        for _, path in alive:
+            final = min(final, len(path))
+            while path[:final] != whole[:final]:
+                final -= 1
+            if not final:
+                break
         emitted = whole[:final]
         cut = sum([len(self.tokens[token]) for token in emitted])
         following = (emitted[-1] if emitted else before, text[cut:])
@@ -122,17 +132,19 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
+        if not piece:
+            return ()
         if len(self._moves) > self.max_moves:
             self._reset()
             self._pairs.clear()
         state, out, moves = 0, [], self._moves
-        for byte in piece:
+        for byte in piece[:-1]:
             move = moves.get(state << 8 | byte) or self._move(state, byte)
             state = move[0]
             if move[1]:
                 out += move[1]
-        # The last prefix of a state is all of its bytes.
-        return (*out, *self._states[state][2][-1][1])
+        # Nothing follows the last byte, so no state is made for it.
+        return (*out, *self._extended(state, piece[-1]))
 
 
 class StreamDecoder:
@@ -213,6 +225,7 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = True) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(shared.value)
+        decimal = {token: str(token) for token in tokenizer.transducer.tokens}.__getitem__
         # The transducer holds millions of small tuples and no cycles.
         gc.disable()
         for batch in batches:
@@ -223,7 +236,7 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = True) ->
                 for part in tokenizer.decode(ids):
                     back.update(part.encode("utf-8"))
                 counts.append(len(ids))
-                digests.append(sha256(",".join(map(str, ids)).encode()).hexdigest())
+                digests.append(sha256(",".join(map(decimal, ids)).encode()).hexdigest())
                 decoded.append(back.hexdigest())
                 if with_ids:
                     rows.append(ids)
