@@ -2,8 +2,9 @@
 
 Each shard of vectors gets a hierarchical graph: sparse upper layers lead a search close to
 its target, the lowest holds all vectors. Blocks of vectors then search every shard with a
-beam. The beam widens for a vector as long as everything in it is within the threshold, and
-for a whole block until a brute-force audit of some of its vectors finds enough links.
+beam. Some vectors of each block are audited: if the search misses too many of their true
+nearest neighbours, the block is compared with the whole shard instead. So is a vector whose
+beam holds nothing but links.
 Links are checked in double precision and joined into components.
 """
 
@@ -28,6 +29,8 @@ NEIGHBOURS = 16
 BUILD_BEAM = 32
 SEARCH_BEAM = 16
 AUDITED = 64
+#: Nearest nodes of each audited vector that a search has to find, whether they are links or not.
+AUDITED_NEAREST = 10
 MIN_RECALL = 0.98
 BLOCK = 512
 #: Cosines this far below the threshold in single precision are checked again in double.
@@ -159,25 +162,31 @@ class SmallWorld:
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         return self.layers[-1].search(queries, self._entry(queries, self.layers[:-1]), min(beam, len(self.vectors)))
 
+    def found_share(self, queries: np.ndarray, least: float) -> float:
+        """Mean share, over ``queries``, of what a search finds of the nearest nodes, or of the links if that is less."""
+        cosines = queries @ self.vectors.T
+        nearest = _top(cosines, min(AUDITED_NEAREST, len(self.vectors)))
+        shares = []
+        for near, row, found in zip(nearest, cosines, self.search(queries, SEARCH_BEAM)[0]):
+            # A search that fills its beam with links is not relied on, so more of them need not be found.
+            links = np.flatnonzero(row >= least) if (row >= least).sum() < SEARCH_BEAM else near
+            shares.append(min(np.isin(wanted, found).mean() for wanted in (near, links) if len(wanted)))
+        return float(np.mean(shares))
+
     def within(self, queries: np.ndarray, least: float) -> list[np.ndarray]:
-        """Nodes whose cosine with each query is at least ``least``, as far as audited searches find them."""
+        """Nodes whose cosine with each query is at least ``least``, by search where an audit shows that it finds them."""
         audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-        true = queries[audited] @ self.vectors.T >= least
-        beam = SEARCH_BEAM
-        while True:
-            found: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries)
-            open_rows, width = np.arange(len(queries)), beam
-            while len(open_rows):
-                ids, near = self.search(queries[open_rows], width)
-                # Everything in the beam is a link, so there may be more behind it.
-                full = (near[:, -1] >= least) & (width < len(self.vectors))
-                for row, i, n in zip(open_rows[~full], ids[~full], near[~full]):
-                    found[row] = i[(i >= 0) & (n >= least)]
-                open_rows, width = open_rows[full], 4 * width
-            hits = sum(int(true[n, found[row]].sum()) for n, row in enumerate(audited))
-            if hits >= MIN_RECALL * true.sum() or beam >= len(self.vectors):
-                return found
-            beam *= 2
+        found: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries)
+        unsure = np.arange(len(queries))
+        if self.found_share(queries[audited], least) >= MIN_RECALL:
+            ids, near = self.search(queries, SEARCH_BEAM)
+            found = [i[(i >= 0) & (n >= least)] for i, n in zip(ids, near)]
+            # Everything in the beam is a link, so there may be more behind it.
+            unsure = np.flatnonzero(near[:, -1] >= least)
+        # In a shard of this size a product with all vectors takes less time than a wider beam.
+        for row, cosines in zip(unsure, queries[unsure] @ self.vectors.T):
+            found[row] = np.flatnonzero(cosines >= least)
+        return found
 
 
 def write_graphs(vectors: DataFrame, shards: int, folder: str) -> DataFrame:

@@ -60,3 +60,18 @@ def test_embedding_groups_match_all_pairs(spark):
     for n in range(len(units), len(vectors)):
         assert (got[n]["n_links"], got[n]["component_id"], got[n]["kept"]) == (0, n, True)
     assert vector_dedup.vector_groups(frame.limit(0)).count() == 0
+
+
+def test_rare_links_are_found_where_the_graph_is_broken():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1536, 64))
+    # Only vectors that are not audited have a near copy in the graph.
+    audited = np.linspace(0, 511, vector_dedup.AUDITED).astype(int)
+    rare = np.setdiff1d(np.arange(512), audited)[::20]
+    vectors[512 : 512 + len(rare)] = vectors[rare] + rng.normal(size=(len(rare), 64)) * 0.1
+    units = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    graph = vector_dedup.SmallWorld(units[512:])
+    links = graph.layers[-1].links
+    links[links % 2 == 1] = -1
+    found = graph.within(units[:512], 0.95)
+    assert {row: f.tolist() for row, f in enumerate(found) if len(f)} == {row: [n] for n, row in enumerate(rare)}
