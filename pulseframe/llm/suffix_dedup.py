@@ -3,7 +3,9 @@
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a document with a
 smaller id. The corpus is first written as shards of bounded size. In each shard every window
 of ``LENGTH`` bytes is marked with the smallest hash of the short strings inside it, so equal
-windows have equal marks, and neighbouring windows mostly share one. A bit map of marks that
+windows have equal marks, and neighbouring windows mostly share one. A short string that is
+frequent in different surroundings would bring them all together, so windows with such a
+crowded mark are marked with the hash of all their bytes instead. A bit map of marks that
 occur in at least two documents leaves out unique text. The remaining stretches are merged
 across shards by their mark: each merge part builds a suffix array of its distinct stretches by
 Larsson-Sadakane refinement, takes common prefixes as Kasai does, and so finds the first
@@ -38,6 +40,7 @@ ARRAY_BYTES = 1 << 20
 #: Log2 of the largest bit map of repeated marks: 2 ** 31 bits are 256 MB.
 MAX_MAP = 31
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+NO_MARKS = np.empty(0, np.uint64)
 
 
 def window_marks(data: np.ndarray) -> np.ndarray:
@@ -60,10 +63,28 @@ def window_marks(data: np.ndarray) -> np.ndarray:
     return (smallest ^ (smallest >> np.uint64(31))) * _MIX
 
 
+def window_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of all bytes of the windows at ``starts``."""
+    keys = np.zeros(len(starts), np.uint64)
+    for n in range(LENGTH):
+        keys = (keys ^ data[starts + n]) * _MIX
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position of runs with these starts and lengths, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 class Shard:
-    """Documents of one shard file in the order of their ids, and the marked stretches of their text."""
+    """Documents of one shard file in the order of their ids, and the marked stretches of their text.
+
+    Each window with one of the sorted marks ``crowded`` is a stretch of its own, marked with its key.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, crowded: np.ndarray = NO_MARKS):
+        self.crowded = crowded
         table = pa.ipc.open_file(BytesIO(read_file(path))).read_all()
         self.ids = table["doc_id"].to_numpy()
         self.known = table["known"].to_numpy(zero_copy_only=False)
@@ -92,6 +113,12 @@ class Shard:
             block = window_marks(data[at : at + BLOCK + LENGTH - 1])
             within = borders[np.searchsorted(borders, at) : np.searchsorted(borders, at + len(block))] - at
             fresh = np.unique(np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1, within]))
+            if len(self.crowded):
+                place = np.searchsorted(self.crowded, block[fresh])
+                hit = self.crowded[np.minimum(place, len(self.crowded) - 1)] == block[fresh]
+                alone = _positions(fresh[hit], np.diff(np.append(fresh, len(block)))[hit])
+                block[alone] = window_keys(data, alone + at)
+                fresh = np.union1d(fresh, alone)
             starts.append(fresh + at)
             marks.append(block[fresh])
         return np.concatenate(starts), np.concatenate(marks)
@@ -104,10 +131,28 @@ class Shard:
         order = np.argsort(part, kind="stable")
         return found[order], part[order]
 
-    def stretches(self, chosen: np.ndarray) -> list[bytes]:
-        first = self.starts[chosen]
-        stop = first + self.windows[chosen] + LENGTH - 1
-        return [self.buffer[a:b] for a, b in zip(first.tolist(), stop.tolist())]
+    def stretches(self, chosen: np.ndarray) -> Iterator[bytes]:
+        for at in range(0, len(chosen), BLOCK):
+            first = self.starts[chosen[at : at + BLOCK]]
+            stop = first + self.windows[chosen[at : at + BLOCK]] + LENGTH - 1
+            yield from (self.buffer[a:b] for a, b in zip(first.tolist(), stop.tolist()))
+
+    def large_marks(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Marks whose distinct stretches have more than ``least`` bytes together, and those bytes."""
+        order = np.argsort(self.marks, kind="stable")
+        mark, sizes = self.marks[order], self.windows + LENGTH - 1
+        cuts = np.flatnonzero(np.append(True, mark[1:] != mark[:-1])[: len(mark)])
+        if not len(cuts):
+            return NO_MARKS, np.empty(0, np.int64)
+        large = np.add.reduceat(sizes[order], cuts) > least
+        chosen = order[np.repeat(large, np.diff(np.append(cuts, len(order))))]
+        data = np.frombuffer(self.buffer, np.uint8)
+        first = window_keys(data, self.starts[chosen]) ^ self.windows[chosen].astype(np.uint64)
+        last = window_keys(data, self.starts[chosen] + self.windows[chosen] - 1)
+        chosen = chosen[np.unique(first * _MIX ^ last, return_index=True)[1]]
+        marks, number = np.unique(self.marks[chosen], return_inverse=True)
+        n_bytes = np.bincount(number, sizes[chosen], len(marks)).astype(np.int64)
+        return marks[n_bytes > least], n_bytes[n_bytes > least]
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> DataFrame:
@@ -147,14 +192,20 @@ def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> Data
     return source.mapInArrow(write, "path string, n_bytes long")
 
 
-def repeated_marks(shards: DataFrame, log_bits: int) -> np.ndarray:
-    """Bit map, by leading bits, of the marks that occur in at least two documents."""
+def repeated_marks(
+    shards: DataFrame, log_bits: int, count: int, limit: int, crowded: np.ndarray = NO_MARKS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bit map, by leading bits, of the marks that occur in at least two documents, and crowded marks.
+
+    Crowded are marks whose stretches in all ``count`` shards have more than ``limit`` bytes. Shards
+    where a mark has less than an even share of that do not count, so no other mark has over twice the limit.
+    """
     log_groups = max(4, log_bits - 20)
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                shard = Shard(path)
+                shard = Shard(path, crowded)
                 order = np.lexsort([shard.doc, shard.marks])
                 mark, doc = shard.marks[order], shard.doc[order]
                 if not len(mark):
@@ -167,22 +218,29 @@ def repeated_marks(shards: DataFrame, log_bits: int) -> np.ndarray:
                 low = (mark >> np.uint64(32 - log_groups)).astype(np.uint32)
                 cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
                 blobs = [low[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(low)))]
-                yield pa.RecordBatch.from_arrays([pa.array(group[cuts]), pa.array(blobs)], ["part", "marks"])
+                large, sizes = shard.large_marks(limit // max(1, count))
+                at = np.searchsorted(large >> np.uint64(64 - log_groups), np.append(group[cuts], 1 << log_groups).astype(np.uint64))
+                per_group = [[values[a:b].tobytes() for a, b in zip(at, at[1:])] for values in (large, sizes)]
+                columns = [pa.array(group[cuts]), *[pa.array(c, pa.binary()) for c in (blobs, *per_group)]]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "marks", "large", "sizes"])
 
     def repeats(rows: pd.DataFrame) -> pd.DataFrame:
         low = np.sort(np.concatenate([np.frombuffer(blob, np.uint32) for blob in rows["marks"]]))
         again = low[1:][low[1:] == low[:-1]]
         bits = np.zeros(1 << (log_bits - log_groups), np.uint8)
         bits[again >> np.uint32(32 - (log_bits - log_groups))] = 1
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        large, number = np.unique(np.frombuffer(b"".join(rows["large"]), np.uint64), return_inverse=True)
+        sizes = np.bincount(number, np.frombuffer(b"".join(rows["sizes"]), np.int64), len(large))
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        return pd.DataFrame({"part": [rows["part"].iloc[0]], "bits": [packed], "crowded": [large[sizes > limit].tobytes()]})
 
-    spread = shards.mapInArrow(marks, "part long, marks binary")
-    found = spread.groupBy("part").applyInPandas(repeats, "part long, bits binary").toPandas()
+    spread = shards.mapInArrow(marks, "part long, marks binary, large binary, sizes binary")
+    found = spread.groupBy("part").applyInPandas(repeats, "part long, bits binary, crowded binary").toPandas()
     size = 1 << (log_bits - log_groups - 3)
     bit_map = np.zeros(1 << (log_bits - 3), np.uint8)
     for part, bits in zip(found["part"], found["bits"]):
         bit_map[part * size : (part + 1) * size] = np.frombuffer(bits, np.uint8)
-    return bit_map
+    return bit_map, np.sort(np.frombuffer(b"".join(found["crowded"]), np.uint64))
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -269,11 +327,6 @@ def first_documents(stretches: list[bytes], docs: np.ndarray) -> np.ndarray:
     return by_place[valid]
 
 
-def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Every position of runs with these starts and lengths, one run after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-
-
 def _by_mark(mixed: np.ndarray, mark: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     """``mixed`` in groups of about ``ARRAY_BYTES``, all stretches of a mark in one group."""
     mixed = mixed[np.argsort(mark[mixed], kind="stable")]
@@ -321,8 +374,8 @@ def _sent(shard: Shard, repeated: np.ndarray, parts: int) -> Iterator[tuple]:
     cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else []
     for a, b in zip(cuts, np.append(cuts[1:], len(part)) if len(part) else []):
         number: dict[bytes, int] = {}
-        which = [number.setdefault(s, len(number)) for s in shard.stretches(chosen[a:b])]
-        yield int(part[a]), number, chosen[a:b], np.array(which)
+        which = np.fromiter((number.setdefault(s, len(number)) for s in shard.stretches(chosen[a:b])), np.int64, b - a)
+        yield int(part[a]), number, chosen[a:b], which
 
 
 def _removed(shard: Shard, repeated: np.ndarray, parts: int, answers: dict[int, tuple[bytes, bytes]]) -> np.ndarray:
@@ -359,13 +412,16 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, part_bytes:
     count, total = shards.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     tasks = shards.repartition(max(1, count)).select("path")
     log_bits = int(min(MAX_MAP, max(24, total.bit_length() - 2)))
-    repeated = spark.sparkContext.broadcast(repeated_marks(tasks, log_bits))
+    bit_map, crowded = repeated_marks(tasks, log_bits, count, part_bytes)
+    if len(crowded):
+        bit_map, _ = repeated_marks(tasks, log_bits, count, part_bytes, crowded)
+    repeated = spark.sparkContext.broadcast(bit_map)
     parts = 1 + int(total // part_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                shard = Shard(path)
+                shard = Shard(path, crowded)
                 rows = []
                 for part, number, chosen, which in _sent(shard, repeated.value, parts):
                     # Documents are in the order of their ids, so a stretch's first mention is its earliest.
@@ -387,7 +443,7 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, part_bytes:
     whole = shards.select("path", F.lit(-1).cast("long").alias("part"), none.alias("starts"), none.alias("first"))
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        shard = Shard(rows["path"].iloc[0])
+        shard = Shard(rows["path"].iloc[0], crowded)
         answers = {p: (s, f) for p, s, f in zip(rows["part"], rows["starts"], rows["first"]) if p >= 0}
         gone = _removed(shard, repeated.value, parts, answers)
         out, start = [], 0

@@ -121,13 +121,14 @@ def test_hosts_with_mostly_failures_lose_all_documents(spark):
     assert kept == {n for n in range(100) if n % 10} | {200}
 
 
-def test_repeats_are_removed_as_by_brute_force(docs, rows, empty):
+@pytest.mark.parametrize("part_bytes", [40_000, 1000])
+def test_repeats_are_removed_as_by_brute_force(docs, rows, empty, part_bytes):
     named = [(i, (text or "").encode()) for i, text, *_ in rows if i is not None]
     first: dict[bytes, int] = {}
     for i, data in named:
         for n in range(len(data) - 49):
             first.setdefault(data[n : n + 50], i)
-    got = {r["doc_id"]: r for r in suffix_dedup.remove_repeats(docs, shard_bytes=50_000, part_bytes=40_000).collect()}
+    got = {r["doc_id"]: r for r in suffix_dedup.remove_repeats(docs, shard_bytes=50_000, part_bytes=part_bytes).collect()}
     for i, data in named:
         gone = np.zeros(len(data), bool)
         for n in range(len(data) - 49):
@@ -140,6 +141,26 @@ def test_repeats_are_removed_as_by_brute_force(docs, rows, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_surroundings_of_a_frequent_string_spread_over_merge_parts(spark, scratch_dir):
+    rng = random.Random(6)
+    around = ["".join(rng.choices("abcdefghij ", k=90)) for _ in range(1200)]
+    texts = [(n, a + "All rights reserved by the owners." + b) for n, (a, b) in enumerate(zip(around, around[600:]))]
+    shards = suffix_dedup.write_shards(spark.createDataFrame(texts, "doc_id long, text string"), scratch_dir, 30_000)
+    paths = [r["path"] for r in shards.collect()]
+    tasks = spark.createDataFrame([(p,) for p in paths], "path string")
+    _, crowded = suffix_dedup.repeated_marks(tasks, 24, len(paths), 4000)
+
+    def largest(marks: np.ndarray) -> int:
+        together = Counter()
+        for path in paths:
+            shard = suffix_dedup.Shard(path, marks)
+            for mark, stretch in {*zip(shard.marks.tolist(), shard.stretches(np.arange(len(shard.marks))))}:
+                together[mark] += len(stretch)
+        return max(together.values())
+
+    assert largest(suffix_dedup.NO_MARKS) > 8000 >= largest(crowded)
+
+
 def test_repeats_at_the_end_of_the_last_document_go(spark):
     shared = sentence(9, 30)
     frame = spark.createDataFrame([(1, shared), (2, "new " + shared)], "doc_id long, text string")
