@@ -206,18 +206,19 @@ def read_records(archives: DataFrame) -> DataFrame:
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """``pages`` with ``refers_to``: the smallest page with the same payload, if it is another one.
 
-    Payloads under ``min_bytes`` and rows with a null id never refer to another page.
+    Payloads under ``min_bytes`` and rows with a null id never refer to another page. Rows that share
+    an id are judged by their own payload each.
     """
-    html = F.coalesce("html", F.lit(""))
-    digests = pages.filter(F.octet_length(html) >= min_bytes).select("page_id", F.sha2(html, 256).alias("digest"))
+    pages = pages.withColumn("digest", F.when(F.octet_length("html") >= min_bytes, F.sha2("html", 256)))
+    digests = pages.filter("digest IS NOT NULL").select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     again = (
         digests.join(firsts.filter("last > refers_to").drop("last"), "digest")
         .filter("page_id > refers_to")
-        .groupBy("page_id")
-        .agg(F.min("refers_to").alias("refers_to"))
+        .select("page_id", "digest", "refers_to")
+        .distinct()
     )
-    return pages.drop("refers_to").join(sized(again), "page_id", "left")
+    return pages.drop("refers_to").join(sized(again), ["page_id", "digest"], "left").drop("digest")
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

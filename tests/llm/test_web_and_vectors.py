@@ -22,6 +22,14 @@ def test_archived_pages_come_back_with_revisits(spark):
     assert warc.archive_pages(frame.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_page_id_keep_their_own_payloads(spark):
+    first, other = "a" * 200, "b" * 200
+    frame = spark.createDataFrame([(1, "x", first), (2, "y", first), (2, "y", other)], "page_id long, url string, html string")
+    got = {(r["page_id"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in warc.archive_pages(frame).collect()}
+    digests = [sha256(text.encode()).hexdigest() for text in (first, other)]
+    assert got == {(1, digests[0], "response", None), (2, digests[0], "revisit", 1), (2, digests[1], "response", None)}
+
+
 def test_longest_entry_decides_an_address(spark):
     urls = ["http://A.Example.NET/en/1?x=/de/", "https://example.net/fr/", "http://notnet/en/", "x.net/", None, "a://net", "s://net/", "http://b.org/fr/a#b", "http://example.com/DE/", "http://www.example.com/de/z", "http://www.example.com/de/z"]
     frame = spark.createDataFrame([(n, u) for n, u in enumerate(urls)], "page_id long, url string")
