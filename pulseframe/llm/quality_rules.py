@@ -118,11 +118,16 @@ def _fails(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
+def _content() -> Column:
+    """Hash of what a verdict depends on; tells apart rows that share an id."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), "source")
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """``(doc_id, host, <measures>, base_failed)`` for every row of ``docs(doc_id, source, text)``."""
+    """``(doc_id, host, content, <measures>, base_failed)`` for every row of ``docs(doc_id, source, text)``."""
     return (
-        docs.select("doc_id", F.col("source").alias("host"), measure(F.col("text")).alias("m"))
-        .select("doc_id", "host", *[f"m.{name}" for name in MEASURES])
+        docs.select("doc_id", F.col("source").alias("host"), _content().alias("content"), measure(F.col("text")).alias("m"))
+        .select("doc_id", "host", "content", *[f"m.{name}" for name in MEASURES])
         .withColumn("base_failed", _fails(F.col("n_words"), F.col("n_repeat_words")))
     )
 
@@ -162,11 +167,7 @@ def host_verdicts(rows: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE) -> D
     )
 
 
-def judge(docs: DataFrame, max_host_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
-    """Base measures of every row of ``docs`` with ``kept``: neither the row nor its host failed.
-
-    Null texts have no words and fail; repeated rows count, and are returned, as often as they occur.
-    """
+def _judged(docs: DataFrame, max_host_rate: float) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "quality-rules")
     rows = scratch.keep(measured(docs), "measured")
     failed = scratch.keep(host_verdicts(rows, max_host_rate).filter("host_failed").select("host"), "failed-hosts")
@@ -178,19 +179,28 @@ def judge(docs: DataFrame, max_host_rate: float = MAX_HOST_FAILURE_RATE) -> Data
         salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(HOST_SALTS)).cast("int"))
         joined = salted.join(failed.withColumn("salt", salts), ["host", "salt"], "left").drop("salt")
     kept = ~F.col("base_failed") & F.col("host_failed").isNull()
-    return joined.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"))
+    return joined.withColumn("kept", kept)
+
+
+def judge(docs: DataFrame, max_host_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+    """Base measures of every row of ``docs`` with ``kept``: neither the row nor its host failed.
+
+    Null texts have no words and fail; repeated rows count, and are returned, as often as they occur.
+    """
+    return _judged(docs, max_host_rate).select("doc_id", *MEASURES, "base_failed", "kept")
 
 
 def keep_passing(docs: DataFrame, max_host_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """``docs`` without the documents that fail.
 
-    If one of several rows with an id fails, all of them go. Rows with a null id are judged by the
-    base rules only.
+    Rows that share an id are judged one by one. Rows with a null id are judged by the base rules only.
     """
-    failed = judge(docs, max_host_rate).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    failed = _judged(docs, max_host_rate).filter("NOT kept AND doc_id IS NOT NULL")
+    failed = failed.select(F.col("doc_id").alias("failed_id"), F.col("content").alias("failed_content")).distinct()
     failed = sized(Scratch(docs.sparkSession, "quality-rules").keep(failed, "failed-documents"))
     nameless = _let(measure(F.col("text")), lambda m: ~_fails(m["n_words"], m["n_repeat_words"]))
-    return docs.join(failed, "doc_id", "left_anti").filter(F.when(F.col("doc_id").isNull(), nameless).otherwise(True))
+    same = (F.col("doc_id") == F.col("failed_id")) & (_content() == F.col("failed_content"))
+    return docs.join(failed, same, "left_anti").filter(F.when(F.col("doc_id").isNull(), nameless).otherwise(True))
 
 
 def run_document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,6 +161,12 @@ def test_surroundings_of_a_frequent_string_spread_over_merge_parts(spark, scratc
     assert largest(suffix_dedup.NO_MARKS) > 8000 >= largest(crowded)
 
 
+def test_a_failing_row_takes_no_other_with_its_id(spark):
+    rows = [(n, sentence(n, 80), "fine") for n in range(40)] + [(1, "short", "fine")]
+    kept = quality_rules.keep_passing(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(map(tuple, kept)) == sorted(rows[:-1])
+
+
 def test_repeats_at_the_end_of_the_last_document_go(spark):
     shared = sentence(9, 30)
     frame = spark.createDataFrame([(1, shared), (2, "new " + shared)], "doc_id long, text string")
