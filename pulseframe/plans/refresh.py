@@ -30,8 +30,7 @@ from pulseframe.plans.reports import (
     workout_report,
 )
 from pulseframe.plans.training import load_features, serving_table, training_table
-from pulseframe.sources.tables import Tables, table_path, tables_state
-from pulseframe.streaming.buckets import path_exists
+from pulseframe.sources.tables import Tables, path_exists, table_path, tables_state
 
 STEPS = (
     "quarantine",
@@ -56,8 +55,8 @@ def nightly_refresh(
     """Run or resume one night's refresh; returns each step's status and output folder.
 
     ``reuse_models`` names a folder of stored ridge models to score with
-    instead of refitting. ``merged_before`` is the folder of tables to merge into, by default
-    ``tables_dir``, which always gives the landed pages.
+    instead of refitting. ``merged_before`` is the folder of tables that an earlier night left: the
+    landed pages and the tables now in ``tables_dir`` are merged into it.
     """
     base = f"{root or output_dir(spark, 'refresh')}/{run_id}"
     pages = Tables(spark, tables_dir).api_pages
@@ -80,7 +79,9 @@ def nightly_refresh(
 
     run("quarantine", lambda p: quarantine_bad_pages(pages, p))
 
-    run("merge", lambda p: upsert_landed_records(stored_tables, pages, p))
+    # Rows that were stored or corrected since the merge that this one builds on count as well.
+    reloaded = Tables(spark, tables_dir) if merged_before else None
+    run("merge", lambda p: upsert_landed_records(stored_tables, pages, p, reloaded))
     run(
         "features",
         lambda p: load_features(Tables(spark, f"{base}/merge")).write.mode("overwrite").parquet(p),

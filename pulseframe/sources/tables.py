@@ -36,6 +36,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def tables_state(spark: SparkSession, root: str) -> int:
     """Number that changes when a file of the record tables under ``root`` is added, replaced or removed."""
     configuration, state = spark._jsc.hadoopConfiguration(), []

@@ -4,24 +4,23 @@ Pages arrive as Parquet files in a folder, read with the declared page schema.
 Bad pages are set aside in their own table. A stateful aggregation keeps, per
 dataset and record key, the version with the greatest ``updated_at`` (on a
 tie the smallest ``page_id``); in update mode each micro-batch emits only the
-keys that changed, and ``foreachBatch`` upserts them into a bucket-partitioned
-table. The state and the source offsets live in the query's checkpoint, so a
-restart resumes where it stopped; a replayed batch rewrites the same buckets.
+keys that changed, and ``foreachBatch`` appends them to an append-only table
+(``pulseframe.sources.changes``). The state and the source offsets live in the
+query's checkpoint, so a restart resumes where it stopped; a batch that was
+stored before the stop is not stored again. A table belongs to one checkpoint.
 A page landed twice yields the same maxima, so repeated pages need no
 separate state.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseframe.schemas import API_PAGE, DATASET_NAMES
-from pulseframe.sources.pages import key_fields, page_records, with_page_reason
-from pulseframe.streaming.buckets import live_rows, upsert
+from pulseframe.schemas import API_PAGE
+from pulseframe.sources.changes import ChangeLog, batch_name
+from pulseframe.sources.pages import dataset_of, landed_keys, with_page_reason
 
 KEYS = ("dataset", "record_id")
 
@@ -31,10 +30,7 @@ def current_versions_stream(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = with_page_reason(pages)
     good = checked.where(F.col("reason").isNull())
     bad = checked.where(F.col("reason").isNotNull()).select("page_id", "user_id", "endpoint", "fetched_at", "reason")
-    records = reduce(
-        lambda a, b: a.unionByName(b),
-        [key_fields(page_records(good, name), name).withColumn("dataset", F.lit(name)) for name in DATASET_NAMES],
-    )
+    records = landed_keys(good).withColumn("dataset", dataset_of(F.col("endpoint")))
     newest = records.groupBy(*KEYS).agg(
         F.max(F.struct("updated_at", (-F.col("page_id")).alias("neg_page_id"), "user_id", "score_state")).alias("v")
     )
@@ -64,8 +60,10 @@ def start_landed_pages_stream(
     pages = reader.parquet(pages_dir)
     current, bad = current_versions_stream(pages)
 
+    log = ChangeLog(spark, f"{table_dir}/current", KEYS, buckets=buckets)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, f"{table_dir}/current", KEYS, buckets)
+        log.append(batch_name(batch_id), batch)
 
     merge_writer = current.writeStream.outputMode("update").foreachBatch(merge).option(
         "checkpointLocation", f"{checkpoint}/current"
@@ -83,6 +81,6 @@ def start_landed_pages_stream(
 
 
 def landed_current_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return live_rows(spark, f"{table_dir}/current").select(
+    return ChangeLog(spark, f"{table_dir}/current", KEYS).current().select(
         "dataset", "record_id", "user_id", "updated_at", "score_state", "page_id"
     )

@@ -4,14 +4,15 @@ Rows arrive in any order, corrected versions late. Per workout id, a
 ``applyInPandasWithState`` step keeps the current version's ``updated_at``
 and summary group (user and creation instant) in checkpointed state and
 emits a change only when a newer version arrives, together with the group it
-leaves. ``foreachBatch`` then updates two bucket-partitioned tables:
+leaves. ``foreachBatch`` then adds to two append-only tables:
 
-* ``members``: the current version of each workout, bucketed by its group;
-* ``summary``: one row per group, recomputed for the groups a batch touched
-  (a group left empty becomes a dead row).
+* ``members``: the current version of each workout, by its group;
+* ``summary``: one row per group, computed anew for the groups a batch touched
+  (a group left empty is removed).
 
 The state holds three numbers per workout id and is spread by id; each batch
-reads only the buckets of the groups it touched. The live summary rows equal
+reads only the members of the groups it touched. A batch that stopped between the
+two tables finds its members stored and goes on with the summary. The live summary rows equal
 ``workout_summary`` over the current versions of all rows seen.
 """
 
@@ -29,7 +30,7 @@ from pulseframe.config import DEFAULT_TZ
 from pulseframe.functions.time import fractional_hour, utc_date
 from pulseframe.plans.workouts import WORKOUT_MAXIMA, WORKOUT_VALUE_COLUMNS
 from pulseframe.schemas import WORKOUT
-from pulseframe.streaming.buckets import live_rows, upsert
+from pulseframe.sources.changes import ChangeLog, batch_name
 
 GROUP = ("user_id", "created_us")
 VALUE_TYPES = {
@@ -66,15 +67,14 @@ def _newer_versions(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["updated_us"].idxmax()]
+    # A frame of one row keeps each column's type; a single row would turn ids into floats.
+    newest = rows.loc[[rows["updated_us"].idxmax()]]
+    updated, user, created = (int(newest[c].iloc[0]) for c in ("updated_us", "user_id", "created_us"))
     old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["updated_us"]:
+    if old is not None and old[0] >= updated:
         return
-    state.update((int(newest["updated_us"]), int(newest["user_id"]), int(newest["created_us"])))
-    row = {c: (None if pd.isna(v) else v) for c, v in newest.items()}
-    row["old_user_id"] = None if old is None else old[1]
-    row["old_created_us"] = None if old is None else old[2]
-    yield pd.DataFrame([row])
+    state.update((updated, user, created))
+    yield newest.assign(old_user_id=None if old is None else old[1], old_created_us=None if old is None else old[2])
 
 
 def version_changes(workouts: DataFrame) -> DataFrame:
@@ -88,28 +88,28 @@ def version_changes(workouts: DataFrame) -> DataFrame:
     )
 
 
-def _apply_changes(batch: DataFrame, table_dir: str, buckets: int) -> None:
+def _logs(spark: SparkSession, table_dir: str, buckets: int) -> tuple[ChangeLog, ChangeLog]:
+    members = ChangeLog(spark, f"{table_dir}/members", [*GROUP, "id"], near=GROUP, buckets=buckets)
+    return members, ChangeLog(spark, f"{table_dir}/summary", GROUP, buckets=buckets)
+
+
+def _apply_changes(batch: DataFrame, batch_id: int, table_dir: str, buckets: int) -> None:
+    members, summaries = _logs(batch.sparkSession, table_dir, buckets)
     batch = batch.persist()
     try:
-        _merge_changes(batch, table_dir, buckets)
+        changed = batch.select(*GROUP, "id", "updated_us", *WORKOUT_VALUE_COLUMNS)
+        left = batch.where(F.col("old_user_id").isNotNull()).select(
+            F.col("old_user_id").alias("user_id"), F.col("old_created_us").alias("created_us"), "id"
+        )
+        members.append(batch_name(batch_id), changed, removals=left)
+        groups = changed.select(*GROUP).unionByName(left.select(*GROUP)).distinct()
+        current = members.current(among=groups)
+        summary = current.groupBy(*GROUP).agg(*[F.max(c).alias(c) for c in WORKOUT_VALUE_COLUMNS])
+        summaries.append(batch_name(batch_id), summary, removals=groups)
     finally:
         batch.unpersist()
 
 
-def _merge_changes(batch: DataFrame, table_dir: str, buckets: int) -> None:
-    spark = batch.sparkSession
-    members_path, summary_path = f"{table_dir}/members", f"{table_dir}/summary"
-    members = batch.select(*GROUP, "id", "updated_us", *WORKOUT_VALUE_COLUMNS)
-    left = batch.where(F.col("old_user_id").isNotNull()).select(
-        F.col("old_user_id").alias("user_id"), F.col("old_created_us").alias("created_us"), "id"
-    )
-    upsert(members, members_path, [*GROUP, "id"], buckets, removals=left, bucket_keys=list(GROUP))
-    groups = members.select(*GROUP).unionByName(left.select(*GROUP)).dropDuplicates()
-    current = live_rows(spark, members_path).join(groups, list(GROUP), "left_semi")
-    summary = current.groupBy(*GROUP).agg(*[F.max(c).alias(c) for c in WORKOUT_VALUE_COLUMNS])
-    upsert(summary, summary_path, list(GROUP), buckets, removals=groups)
-
-
 def start_workout_summary_stream(
     spark: SparkSession,
     workouts_dir: str,
@@ -125,7 +125,7 @@ def start_workout_summary_stream(
     changes = version_changes(reader.parquet(workouts_dir))
     writer = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: _apply_changes(batch, table_dir, buckets))
+        .foreachBatch(lambda batch, batch_id: _apply_changes(batch, batch_id, table_dir, buckets))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -135,7 +135,7 @@ def start_workout_summary_stream(
 
 def streamed_workout_summary(spark: SparkSession, table_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """The live summary rows in the layout of the batch workout summary."""
-    rows = live_rows(spark, f"{table_dir}/summary").withColumn("created_at", F.timestamp_micros("created_us"))
+    rows = ChangeLog(spark, f"{table_dir}/summary", GROUP).current().withColumn("created_at", F.timestamp_micros("created_us"))
     return rows.select(
         "user_id",
         "created_at",

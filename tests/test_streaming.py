@@ -58,6 +58,37 @@ def test_landed_pages_stream_survives_restart(spark, scratch_dir):
     assert bad == set(duckdb_frame(quarantine, tables)["page_id"].tolist())
 
 
+def _stop_last_batch_halfway(table, checkpoint):
+    """Leave the last batch as a crash would: its rows not marked complete, and the stream about to repeat it."""
+    batch = max(Path(table, "batches").iterdir(), key=lambda folder: folder.name)
+    next(batch.glob("*/_SUCCESS")).unlink()
+    for commit in Path(checkpoint, "commits").iterdir():
+        if commit.name.strip(".").removesuffix(".crc") == str(int(batch.name)):
+            commit.unlink()
+
+
+def test_streams_lose_nothing_when_a_write_breaks(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    tables = Tables(spark, folder)
+    for name, start, table, order in (
+        ("workouts", start_workout_summary_stream, "summary", "updated_at"),
+        ("api_pages", start_landed_pages_stream, "current", "fetched_at"),
+    ):
+        arrivals, out, ckpt = (f"{scratch_dir}/{name}/{part}" for part in ("in", "out", "ckpt"))
+        for piece in _halves(tables.read(name), order):
+            piece.coalesce(1).write.mode("append").parquet(arrivals)
+            queries = start(spark, arrivals, out, ckpt, buckets=8, files_per_batch=1)
+            for query in queries if isinstance(queries, list) else [queries]:
+                query.awaitTermination()
+            _stop_last_batch_halfway(f"{out}/{table}", ckpt if table == "summary" else f"{ckpt}/current")
+        queries = start(spark, arrivals, out, ckpt, buckets=8, files_per_batch=1)
+        for query in queries if isinstance(queries, list) else [queries]:
+            query.awaitTermination()
+    _same(streamed_workout_summary(spark, f"{scratch_dir}/workouts/out"), run_workout_summary(spark, folder))
+    expected = duckdb_frame((STREAMING / "stream_landed_pages.sql").read_text(), folder)
+    assert_same_rows(landed_current_versions(spark, f"{scratch_dir}/api_pages/out"), expected)
+
+
 def test_scoring_stream_matches_batch_scores(spark, scratch_dir):
     tables = Tables(spark, data_dir("sf0.001"))
     training = training_table(load_features(tables))
