@@ -9,12 +9,13 @@ from helpers import assert_same_rows, data_dir, duckdb_frame
 from pyspark.sql import functions as F
 
 import pulseframe.plans
-from pulseframe.plans.models import export_ridge_models, fit_label
+from pulseframe.plans.ingest import upsert_landed_records
+from pulseframe.plans.models import export_ridge_models, fit_label, save_ridge_models
 from pulseframe.plans.records import latest_record_versions
 from pulseframe.plans.refresh import nightly_refresh
-from pulseframe.plans.reports import score_refreshed_days
+from pulseframe.plans.reports import SCORED_LABELS, load_ridge_models, score_refreshed_days, score_with_models
 from pulseframe.plans.sleep import recovery_target_profile, sleep_need_report
-from pulseframe.plans.training import MODEL_FEATURES, load_features, shared_features, training_table
+from pulseframe.plans.training import MODEL_FEATURES, load_features, serving_table, shared_features, training_table
 from pulseframe.schemas import DATASET_NAMES, record_key
 from pulseframe.sources.tables import Tables, table_path
 
@@ -56,8 +57,52 @@ def test_second_night_keeps_records_whose_pages_are_gone(spark, scratch_dir):
     one, two = (keys(Tables(spark, f"{scratch_dir}/runs/{night}/merge")) for night in ("one", "two"))
     assert keys(source) < one == two
 
-    scored = score_refreshed_days(source, source.api_pages, f"{scratch_dir}/runs/one/models")
-    assert scored.filter("is_new").count() >= 0 and scored.filter("NOT is_new").count() > 0
+
+def _files(folder):
+    return {path: path.read_bytes() for path in sorted(Path(folder).rglob("*")) if path.is_file()}
+
+
+def test_refreshed_days_are_scored_with_the_stored_models(spark, scratch_dir):
+    source = Tables(spark, data_dir("sf0.01"))
+    before = serving_table(load_features(source)).cache()
+    training = training_table(load_features(source))
+    fits = {label: fit_label(training, label, models=("ridge",)) for label in SCORED_LABELS}
+    save_ridge_models(spark, fits, scratch_dir)
+    stored = _files(scratch_dir)
+    one_user = before.agg(F.min("user_id")).first()[0]
+    pages = source.api_pages.where(F.col("user_id") != one_user)
+    got = score_refreshed_days(source, pages, scratch_dir).cache()
+    assert _files(scratch_dir) == stored
+
+    keys = ["user_id", "recovery_date"]
+    known = {tuple(row) for row in before.select(keys).collect()}
+    assert {tuple(row[:2]): row["is_new"] for row in got.collect()} == {
+        tuple(row[:2]): tuple(row[:2]) not in known for row in got.collect()
+    }
+    scored = score_with_models(before, load_ridge_models(scratch_dir)).select(*keys, F.col("pred_recovery_score").alias("was"))
+    # Without landed pages a user keeps all features, and so all scores.
+    same = got.join(scored, keys).where(F.col("user_id") == one_user)
+    assert same.count() > 0 and same.filter("NOT (was <=> pred_recovery_score)").isEmpty()
+
+
+def test_rows_reloaded_between_nights_count(spark, scratch_dir):
+    source = Tables(spark, data_dir("sf0.001"))
+    upsert_landed_records(source, source.api_pages, f"{scratch_dir}/merged")
+    merged = Tables(spark, f"{scratch_dir}/merged")
+    kept = spark.read.parquet(table_path(merged.root, "workouts")).where("source = 'table'")
+    ids = [row["id"] for row in kept.orderBy("id").limit(3).collect()]
+    later = F.expr("updated_at + INTERVAL 1 DAY")
+    for name in DATASET_NAMES:
+        rows = source.current(name)
+        if name == "workouts":
+            # One workout is corrected in place, one has a newer version, and one is gone from the reload.
+            sport = F.when(F.col("id").isin(ids[:2]), -7).otherwise(F.col("sport_id"))
+            updated = F.when(F.col("id") == ids[1], later).otherwise(F.col("updated_at"))
+            rows = rows.withColumns({"sport_id": sport, "updated_at": updated}).where(F.col("id") != ids[2])
+        rows.write.parquet(table_path(f"{scratch_dir}/reloaded", name))
+    upsert_landed_records(merged, source.api_pages.limit(0), f"{scratch_dir}/next", Tables(spark, f"{scratch_dir}/reloaded"))
+    got = {row["id"]: row["sport_id"] for row in Tables(spark, f"{scratch_dir}/next").read("workouts").collect()}
+    assert [got[i] == -7 for i in ids] == [True, True, False] and len(got) == merged.read("workouts").count()
 
 
 def test_export_scores_rows_without_a_label(spark, scratch_dir):
