@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pulseframe.config import run_dir
 from pulseframe.functions.columns import flatten
 from pulseframe.operators.ranges import date_bounds, overlap_condition
-from pulseframe.operators.versions import current_where, version_counts
+from pulseframe.operators.versions import current_where, newest_per_key, version_counts
 from pulseframe.schemas import DATASET_NAMES, record_key
 from pulseframe.sources.tables import Tables
 
@@ -25,6 +25,10 @@ from pulseframe.sources.tables import Tables
 SCAN_START = dt.date(2022, 1, 1)
 SCAN_END = dt.date(2022, 3, 31)
 
+#: Longest list of requested keys that is sent to every task; eight bytes each.
+BROADCAST_KEYS = 1_000_000
+FOUND_FIELDS = {"user_id": "bigint", "updated_at": "timestamp", "score_state": "string"}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -76,11 +80,10 @@ def validate_raw_records(tables: Tables, quarantine_dir: str | None = None) -> D
     results = []
     for name in DATASET_NAMES:
         key = record_key(name)
-        raw = tables.read(name)
         # Rows equal in key and updated_at are copies of one version, so the
-        # distinct rows of a key are its versions.
-        counted = version_counts(raw, [key])
-        current = counted.drop("versions", "copies")
+        # distinct rows of a key are its versions, and these columns tell them all.
+        counted = version_counts(tables.read(name).select(key, "updated_at"), [key])
+        current = tables.current(name)
         flags = {
             "null_score": F.col("score").isNull(),
             "state_mismatch": (F.col("score").isNull() & (F.col("score_state") == "SCORED"))
@@ -90,10 +93,10 @@ def validate_raw_records(tables: Tables, quarantine_dir: str | None = None) -> D
             flags["end_before_start"] = F.coalesce(F.col("end") < F.col("start"), F.lit(False))
         checked = current
         if name == "recoveries":
-            sleep_ids = tables.current("sleeps").select(
+            sleep_ids = tables.current("sleeps", ["user_id"]).select(
                 "user_id", F.col("id").alias("sleep_id"), F.lit(True).alias("_has_sleep")
             )
-            cycle_ids = tables.current("cycles").select(
+            cycle_ids = tables.current("cycles", ["user_id"]).select(
                 "user_id", F.col("id").alias("cycle_id"), F.lit(True).alias("_has_cycle")
             )
             checked = checked.join(sleep_ids, ["user_id", "sleep_id"], "left").join(
@@ -179,7 +182,7 @@ def scan_recovery_range(
     cycles = current_where(tables.read("cycles"), ["id"], overlap_condition(lo, hi)).select(
         "user_id", F.col("id").alias("cycle_id")
     )
-    sleeps = tables.current("sleeps").select(
+    sleeps = tables.current("sleeps", ["user_id", "start"]).select(
         "user_id", F.col("id").alias("sleep_id"), F.col("start").alias("sleep_start")
     )
     recoveries = tables.current("recoveries").join(cycles, ["user_id", "cycle_id"], "left_semi")
@@ -207,27 +210,34 @@ def lookup_by_key(tables: Tables, requests: DataFrame) -> DataFrame:
 
     Returns one row per distinct request with ``found`` and the current
     version's ``user_id``, ``updated_at`` and ``score_state`` (null when absent).
+    Tables are read between the least and the greatest key asked for, and rows
+    nobody asked for are dropped before any are shuffled, unless so many keys
+    are asked for that their list is shuffled itself.
     """
     requests = requests.select("dataset", "requested_id").dropDuplicates()
-    current = _union(
-        [
-            tables.current(name).select(
-                F.lit(name).alias("dataset"),
-                F.col(record_key(name)).alias("requested_id"),
-                "user_id",
-                "updated_at",
-                "score_state",
-            )
-            for name in DATASET_NAMES
-        ]
-    )
-    return requests.join(current.withColumn("found", F.lit(True)), ["dataset", "requested_id"], "left").select(
+    key = F.col("requested_id")
+    per_dataset = requests.where(key.isNotNull()).groupBy("dataset")
+    bounds_of = per_dataset.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(key).alias("keys"))
+    asked = {row["dataset"]: row for row in bounds_of.collect()}
+
+    def current(name: str) -> DataFrame:
+        id_column, bounds = record_key(name), asked[name]
+        rows = tables.read(name).select(id_column, "user_id", "updated_at", "score_state")
+        wanted = requests.where(F.col("dataset") == name).select(key.alias(id_column))
+        if bounds["keys"] <= BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        matching = rows.where(F.col(id_column).between(bounds["low"], bounds["high"])).join(wanted, id_column, "left_semi")
+        return newest_per_key(matching, [id_column]).select(
+            F.lit(name).alias("dataset"), F.col(id_column).alias("requested_id"), "user_id", "updated_at", "score_state"
+        )
+
+    none = requests.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in FOUND_FIELDS.items()]).limit(0)
+    found = _union([none, *[current(name) for name in DATASET_NAMES if name in asked]])
+    return requests.join(found.withColumn("found", F.lit(True)), ["dataset", "requested_id"], "left").select(
         "dataset",
         "requested_id",
         F.coalesce("found", F.lit(False)).alias("found"),
-        "user_id",
-        "updated_at",
-        "score_state",
+        *FOUND_FIELDS,
     )
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from helpers import data_dir
+from pulseframe.operators.boosting import BoostedTrees, boost
 from pulseframe.plans.models import (
     MODEL_NAMES,
     SETTINGS,
@@ -145,3 +149,22 @@ def test_workout_report_hides_newest_strain(spark):
     got = {str(r["recovery_date"]): r["workout_strain"] for r in workout_report(df).collect()}
     assert got["2022-01-04"] is None
     assert got["2022-01-03"] == 8.0
+
+
+def test_boosted_trees_predict_in_one_step(spark):
+    rng = random.Random(3)
+    rows = [(float(n % 7), float(rng.random()), float((n % 7) ** 2 + rng.random())) for n in range(400)]
+    frame = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame(rows, "a double, b double, label double")
+    )
+    # More rounds than predictions are stored after, so both stored and recent trees count.
+    result = boost(frame.where("b < 0.8"), frame.where("b >= 0.8"), max_rounds=23, max_depth=3, min_rows_per_leaf=2, patience=50)
+    assert len(result.model.trees) == 23
+    predicted = result.model.transform(frame)
+    for row in predicted.limit(40).collect():
+        steps = sum(tree.predict(row["features"]) for tree in result.model.trees)
+        assert row["prediction"] == pytest.approx(result.model.base + 0.1 * steps)
+    error = predicted.where("b >= 0.8").selectExpr("avg(pow(label - prediction, 2))").first()[0]
+    assert error == pytest.approx(result.holdout_losses[-1])
+    steps = lambda model: model.transform(frame)._jdf.queryExecution().optimizedPlan().toString().count("\n")
+    assert steps(result.model) == steps(BoostedTrees(0.0, 0.1, result.model.trees[:2]))

@@ -19,6 +19,7 @@ from pulseframe.plans.ingest import (
     run_upsert_landed_records,
 )
 from pulseframe.plans.records import (
+    lookup_by_key,
     run_flatten_nested_records,
     run_scan_cycles_range,
     run_scan_recovery_range,
@@ -28,6 +29,7 @@ from pulseframe.plans.records import (
 )
 from pulseframe.plans.training import approx_weekday_medians
 from pulseframe.plans.users import run_user_dimension
+from pulseframe.sources.tables import Tables
 
 PLANS = Path(__file__).resolve().parent.parent / "pulseframe" / "plans"
 
@@ -109,3 +111,23 @@ def test_approximate_medians_are_close_in_rank(spark):
         assert low - allowed <= middle <= high + allowed
     empty = approx.where("non_null = 0")
     assert empty.where(F.col("median_value").isNotNull()).count() == 0
+
+
+def test_lookup_reads_four_columns_and_drops_other_rows_before_the_shuffle(spark):
+    tables = Tables(spark, data_dir("sf0.01"))
+    ids = [row["id"] for row in tables.read("workouts").select("id").distinct().orderBy("id").limit(3).collect()]
+    requests = spark.createDataFrame(
+        [("workouts", i) for i in [*ids, ids[0], -5]] + [("workouts", None), ("unknown", 1)], "dataset string, requested_id long"
+    )
+    found = lookup_by_key(tables, requests)
+    assert sorted(r["requested_id"] for r in found.collect() if r["found"]) == ids
+    assert found.count() == 6
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "workouts" in line]
+    # The scan sits below the semi-join, and that below the aggregation and its exchange.
+    assert scans and all("GreaterThanOrEqual(id" in line for line in scans)
+    assert all(line.split("ReadSchema: ")[1].count(":") == 4 for line in scans)
+    before_scan = plan[: plan.index(scans[0])].splitlines()
+    joined = max(n for n, line in enumerate(before_scan) if "LeftSemi" in line)
+    assert "BroadcastHashJoin" in before_scan[joined]
+    assert not any("Exchange hashpartitioning" in line for line in before_scan[joined:])
