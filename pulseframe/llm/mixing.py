@@ -105,7 +105,8 @@ def mix_sources(documents: DataFrame, sources: DataFrame, scratch: Scratch, bloc
     return (
         placed.filter("at < end")
         .select("*", block)
-        .join(slots(planned, scratch), ["number", "block"])
+        # Both sides grow with the documents, so neither is to be sent whole to every task.
+        .join(slots(planned, scratch).hint("merge"), ["number", "block"])
         .select(
             "slot",
             (first - F.col("block") * size).alias("offset"),
