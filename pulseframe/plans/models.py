@@ -45,6 +45,7 @@ from pulseframe.plans.training import (
     SPLIT_KEYS,
     SPLIT_SEED,
     complete_rows,
+    release_all,
     shared_features,
     training_table,
 )
@@ -205,8 +206,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's training table, persisted once per session for the label fits."""
     key = (spark.sparkContext.applicationId, tables_dir, tables_state(spark, tables_dir))
     if key not in _TRAINING:
-        for old in [k for k in _TRAINING if k[:2] == key[:2]]:
-            _TRAINING.pop(old).unpersist()
+        release_all(_TRAINING, key[0])
         for old in [k for k in _FITS if k[:2] == key[:2]]:
             _FITS.pop(old).rows.unpersist()
         training = training_table(shared_features(spark, tables_dir))

@@ -238,17 +238,25 @@ def load_features(tables: Tables) -> DataFrame:
 _FEATURES: dict[tuple, DataFrame] = {}
 
 
+def release_all(held: dict[tuple, DataFrame], application: str) -> None:
+    """Forget persisted tables; blocks of applications that have ended are gone already."""
+    for key in list(held):
+        table = held.pop(key)
+        if key[0] == application:
+            table.unpersist()
+
+
 def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's daily feature table, persisted once per session for the jobs built on it.
 
     Training, serving, scoring and report jobs of one application read the same
     feature table, as a nightly run stores it once; a new application computes
-    it afresh, and so does a change of the folder's files.
+    it afresh, and so does a change of the folder's files. Only the latest folder's
+    table is held.
     """
     key = (spark.sparkContext.applicationId, tables_dir, tables_state(spark, tables_dir))
     if key not in _FEATURES:
-        for old in [k for k in _FEATURES if k[:2] == key[:2]]:
-            _FEATURES.pop(old).unpersist()
+        release_all(_FEATURES, key[0])
         _FEATURES[key] = load_features(Tables(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     return _FEATURES[key]
 
