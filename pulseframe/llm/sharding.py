@@ -63,7 +63,7 @@ def place(df: DataFrame, key: str, shards: Sequence[str], size: int = TABLE_SIZE
     value. Placement depends on the key and the shard names only, never on partitioning.
     """
     slots = F.broadcast(slot_table(df.sparkSession, shards, size))
-    hashed = df.drop("shard").withColumn("slot", F.pmod(F.xxhash64(key), F.lit(size)).cast("int"))
+    hashed = df.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(size)).cast("int")).drop("shard")
     return hashed.join(slots, "slot", "left").select(*hashed.columns, "shard")
 
 

@@ -476,13 +476,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     cleaned = remove_repeats(docs).filter("n_removed > 0").select("doc_id", "digest", "kept")
     cleaned = Scratch(docs.sparkSession, "suffixes").keep(cleaned.dropDuplicates(["doc_id", "digest"]), "cut")
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-    joined = docs.select("*", digest).join(cleaned, ["doc_id", "digest"], "left")
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole_characters(F.coalesce("kept", F.lit(b""))))
-    changed = joined.withColumn("text", text)
+    # Whole rows in one column keep clear of the names used here.
+    joined = docs.select(F.struct("*").alias("row"), "doc_id", digest).join(cleaned, ["doc_id", "digest"], "left")
+    text = whole_characters(F.coalesce("kept", F.lit(b"")))
+    changed = joined.select("row", F.when(F.col("kept").isNotNull(), text).alias("cut"))
+    new = {"text": F.col("cut")}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(length))
-    return changed.select(*docs.columns)
+        new["n_chars"] = F.length("cut").cast(docs.schema["n_chars"].dataType)
+    old = {name: F.col("row").getField(name) for name in docs.columns}
+    return changed.select(
+        *[(F.when(F.col("cut").isNull(), old[c]).otherwise(new[c]) if c in new else old[c]).alias(c) for c in docs.columns]
+    )
 
 
 def run_documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulseframe.llm import mixing, ranked_search, whitening
+from pulseframe.llm import mixing, ranked_search, sharding, suffix_dedup, whitening
 from pulseframe.llm.running import running_totals
 from pulseframe.llm.storage import Scratch
 
@@ -172,3 +172,28 @@ def test_empty_tables(spark, docs):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
     assert ranked_search.ranked_documents(docs.limit(0), items).count() == 0
     assert ranked_search.ranked_documents(docs, items.limit(0)).count() == 0
+
+
+def test_cut_passages_leave_other_columns_alone(spark):
+    shared = text(77, 40)
+    texts = [shared, f"ä {shared} end", None, "short", shared]
+    rows = [(n, t, len(t or ""), f"k{n}", f"d{n}", n, None) for n, t in enumerate(texts)] + [(None, shared, 1, "k", "d", 9, 1)]
+    columns = "doc_id long, text string, n_chars int, kept string, digest string, row int, cut int"
+    docs = spark.createDataFrame(rows, columns)
+    got = suffix_dedup.without_repeats(docs)
+    assert got.columns == docs.columns
+    expected = [(1, "ä  end", 6, *rows[1][3:]), (4, "", 0, *rows[4][3:])]
+    left = [row for row in rows if row[0] not in (1, 4)]
+    found = {row["row"]: tuple(row) for row in got.collect()}
+    assert {n: r for n, r in found.items() if n not in (1, 4)} == {row[5]: row for row in left}
+    # A space beside a passage goes with it if a repeated string covers it.
+    assert found[4] == expected[1] and found[1][1].replace(" ", "") == "äend" and found[1][2] == len(found[1][1])
+
+
+def test_shard_may_be_the_key(spark):
+    frame = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "shard string")
+    placed = sharding.place(frame, "shard", ["x", "y", "z"], 101).collect()
+    owners = sharding.fill_slots(["x", "y", "z"], 101)
+    assert len(placed) == 4 and all(r["shard"] == "xyz"[owners[r["slot"]]] for r in placed)
+    expected = frame.selectExpr("CAST(pmod(xxhash64(shard), 101) AS INT) AS slot").collect()
+    assert sorted(r["slot"] for r in placed) == sorted(r["slot"] for r in expected)
