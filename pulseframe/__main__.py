@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from pulseframe.config import OUTPUT_DIR_SETTING, build_session
-from pulseframe.plans import daily, ingest, models, records, refresh, reports, training, users, workouts
+from pulseframe.plans import backtest, daily, history, ingest, models, records, refresh, reports, training, users, workouts
 
 JOBS = {
     "daily_facts": daily.run_daily_facts,
@@ -47,6 +47,9 @@ JOBS = {
     "hrv_models": models.run_hrv_models,
     "tree_split_features": models.run_tree_split_features,
     "feature_importance": models.run_feature_importance,
+    "walk_forward_recovery": backtest.run_walk_forward_recovery,
+    "merge_night_by_night": history.run_merge_night_by_night,
+    "log_record_versions": history.run_log_record_versions,
     "boosted_stopping_rounds": models.run_boosted_stopping_rounds,
     "prediction_summary": models.run_prediction_summary,
     "export_ridge_models": models.run_export_ridge_models,
