@@ -13,7 +13,22 @@ import argparse
 import sys
 
 from pulseframe.config import OUTPUT_DIR_SETTING, build_session
-from pulseframe.plans import backtest, daily, history, ingest, models, records, refresh, reports, training, users, workouts
+from pulseframe.plans import (
+    backtest,
+    coverage,
+    daily,
+    habits,
+    history,
+    ingest,
+    models,
+    records,
+    refresh,
+    reports,
+    sleep,
+    training,
+    users,
+    workouts,
+)
 
 JOBS = {
     "daily_facts": daily.run_daily_facts,
@@ -57,6 +72,11 @@ JOBS = {
     "recovery_report": reports.run_recovery_report,
     "workout_report": reports.run_workout_report,
     "recovery_series": reports.run_recovery_series,
+    "sleep_need_report": sleep.run_sleep_need_report,
+    "recovery_target_profile": sleep.run_recovery_target_profile,
+    "behavior_correlations": habits.run_behavior_correlations,
+    "sleep_over_expected": habits.run_sleep_over_expected,
+    "plan_refetch": coverage.run_plan_refetch,
     "nightly_refresh": refresh.run_nightly_refresh,
 }
 
