@@ -2,10 +2,12 @@
 
 Each shard of vectors gets a hierarchical graph: sparse upper layers lead a search close to
 its target, the lowest holds all vectors. Blocks of vectors then search every shard with a
-beam. Some vectors of each block are audited: if the search misses too many of their true
-nearest neighbours, the block is compared with the whole shard instead. So is a vector whose
-beam holds nothing but links.
-Links are checked in double precision and joined into components.
+beam. Each search is audited with some of the block's vectors and with probes, made to lie just
+within reach of known nodes: the beam widens until enough of their links are found. Where even
+the widest fails, the block is compared with the whole shard; so is a vector whose beam holds
+nothing but links.
+Links are checked in double precision. A pair of shards gives how many links each vector has and
+a forest that joins what the links join, so a dense group costs no row per link.
 """
 
 from __future__ import annotations
@@ -27,14 +29,15 @@ MIN_COSINE = 0.95
 SHARD_ROWS = 16_384
 NEIGHBOURS = 16
 BUILD_BEAM = 32
-SEARCH_BEAM = 16
+SEARCH_BEAMS = (16, 48, 144)
+#: Vectors of each block, and as many probes, by which its search is audited.
 AUDITED = 64
-#: Nearest nodes of each audited vector that a search has to find, whether they are links or not.
-AUDITED_NEAREST = 10
 MIN_RECALL = 0.98
 BLOCK = 512
 #: Cosines this far below the threshold in single precision are checked again in double.
 SLACK = 1e-4
+#: Links that are checked in double precision, or joined, at a time.
+LINKS_AT_ONCE = 1 << 16
 
 
 def _top(similar: np.ndarray, n: int) -> np.ndarray:
@@ -162,35 +165,75 @@ class SmallWorld:
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         return self.layers[-1].search(queries, self._entry(queries, self.layers[:-1]), min(beam, len(self.vectors)))
 
-    def found_share(self, queries: np.ndarray, least: float) -> float:
-        """Mean share, over ``queries``, of what a search finds of the nearest nodes, or of the links if that is less."""
-        cosines = queries @ self.vectors.T
-        nearest = _top(cosines, min(AUDITED_NEAREST, len(self.vectors)))
-        shares = []
-        for near, row, found in zip(nearest, cosines, self.search(queries, SEARCH_BEAM)[0]):
-            # A search that fills its beam with links is not relied on, so more of them need not be found.
-            links = np.flatnonzero(row >= least) if (row >= least).sum() < SEARCH_BEAM else near
-            shares.append(min(np.isin(wanted, found).mean() for wanted in (near, links) if len(wanted)))
-        return float(np.mean(shares))
-
-    def within(self, queries: np.ndarray, least: float) -> list[np.ndarray]:
-        """Nodes whose cosine with each query is at least ``least``, by search where an audit shows that it finds them."""
-        audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-        found: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries)
+    def probes(self, least: float) -> np.ndarray:
+        """Made-up vectors that each have one node of the shard at a cosine just above ``least``."""
+        rng = np.random.default_rng(len(self.vectors))
+        nodes = self.vectors[rng.integers(len(self.vectors), size=AUDITED)]
+        aside = rng.standard_normal(nodes.shape).astype(np.float32)
+        aside -= np.einsum("nd,nd->n", aside, nodes)[:, None] * nodes
+        aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-6)[:, None]
+        cosine = np.float32(min(least + SLACK, 1.0))
+        return cosine * nodes + np.sqrt(1 - cosine**2) * aside
+
+    def found_share(self, queries: np.ndarray, linked: np.ndarray, least: float, beam: int) -> float:
+        """Mean share of their links that a search finds, over the ``queries`` that have some in ``linked``."""
+        ids, near = self.search(queries, beam)
+        found = np.zeros((len(queries), len(self.vectors) + 1), bool)
+        found[np.arange(len(queries))[:, None], ids] = True
+        links = linked.sum(axis=1)
+        shares = (found[:, :-1] & linked).sum(axis=1) / np.maximum(links, 1)
+        # A beam full of links is not relied on, so it need not hold them all.
+        shares[near[:, -1] >= least] = 1
+        return float(shares[links > 0].mean()) if links.any() else 1.0
+
+    def beam_for(self, queries: np.ndarray, least: float) -> int | None:
+        """The narrowest beam that passes the audit for a block of vectors, if any does."""
+        some = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
+        audited = np.concatenate([queries[some], self.probes(least)])
+        linked = audited @ self.vectors.T >= least
+        return next((b for b in SEARCH_BEAMS if self.found_share(audited, linked, least, b) >= MIN_RECALL), None)
+
+    def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a node whose cosine is at least ``least``, as two arrays of their places."""
+        row = to = np.empty(0, np.int64)
         unsure = np.arange(len(queries))
-        if self.found_share(queries[audited], least) >= MIN_RECALL:
-            ids, near = self.search(queries, SEARCH_BEAM)
-            found = [i[(i >= 0) & (n >= least)] for i, n in zip(ids, near)]
+        beam = self.beam_for(queries, least)
+        if beam:
+            ids, near = self.search(queries, beam)
             # Everything in the beam is a link, so there may be more behind it.
-            unsure = np.flatnonzero(near[:, -1] >= least)
-        # In a shard of this size a product with all vectors takes less time than a wider beam.
-        for row, cosines in zip(unsure, queries[unsure] @ self.vectors.T):
-            found[row] = np.flatnonzero(cosines >= least)
-        return found
+            full = near[:, -1] >= least
+            unsure = np.flatnonzero(full)
+            row, place = np.nonzero((near >= least) & ~full[:, None])
+            to = ids[row, place]
+        more, nodes = np.nonzero(queries[unsure] @ self.vectors.T >= least)
+        return np.concatenate([row, unsure[more]]), np.concatenate([to, nodes])
+
+
+class Forest:
+    """Sets of nodes, numbered from 0, that links have joined so far."""
+
+    def __init__(self, nodes: int):
+        self.root = np.arange(nodes)
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Join the sets of each pair; returns pairs of nodes that suffice to join the same sets."""
+        joined = [(a[:0], b[:0])]
+        while len(a):
+            ends = np.sort(np.stack([self.root[a], self.root[b]]), axis=0)
+            apart = ends[0] != ends[1]
+            a, b, (low, high) = a[apart], b[apart], ends[:, apart]
+            to = np.arange(len(self.root))
+            np.minimum.at(to, high, low)
+            moved = np.unique(high)
+            joined.append((moved, to[moved]))
+            while (to[to] != to).any():
+                to = to[to]
+            self.root = to[self.root]
+        return np.concatenate([j[0] for j in joined]), np.concatenate([j[1] for j in joined])
 
 
 def write_graphs(vectors: DataFrame, shards: int, folder: str) -> DataFrame:
-    """``(shard, path)`` of stored graphs over the unit vectors of ``vectors(node, unit)``."""
+    """``(shard, path)`` of stored graphs over the unit vectors of ``vectors(node, copies, unit)``."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
@@ -198,7 +241,7 @@ def write_graphs(vectors: DataFrame, shards: int, folder: str) -> DataFrame:
         graph = SmallWorld(units.astype(np.float32))
         sink = BytesIO()
         links = {f"links{n}": layer.links for n, layer in enumerate(graph.layers)}
-        np.savez(sink, ids=rows["node"].to_numpy(), units=units, **links)
+        np.savez(sink, ids=rows["node"].to_numpy(), copies=rows["copies"].to_numpy(), units=units, **links)
         shard = int(rows["shard"].iloc[0])
         path = f"{folder}/{shard}-{np.random.default_rng().integers(1 << 62):x}.npz"
         write_file(path, sink.getvalue())
@@ -208,43 +251,82 @@ def write_graphs(vectors: DataFrame, shards: int, folder: str) -> DataFrame:
     return placed.groupBy("shard").applyInPandas(build, "shard long, path string")
 
 
-def load_graph(path: str) -> tuple[np.ndarray, np.ndarray, SmallWorld]:
-    stored = np.load(BytesIO(read_file(path)))
-    graph = SmallWorld.__new__(SmallWorld)
-    graph.vectors, graph.layers = stored["units"].astype(np.float32), []
-    for n in range(sum(name.startswith("links") for name in stored.files)):
-        layer = Layer.__new__(Layer)
-        layer.links = stored[f"links{n}"]
-        layer.vectors, layer.size = graph.vectors, len(layer.links)
-        graph.layers.append(layer)
-    return stored["ids"], stored["units"], graph
+class Shard:
+    """A stored graph with the ids, copies and exact vectors of its nodes."""
+
+    def __init__(self, path: str):
+        stored = np.load(BytesIO(read_file(path)))
+        self.ids, self.copies, self.units = stored["ids"], stored["copies"], stored["units"]
+        self.graph = SmallWorld.__new__(SmallWorld)
+        self.graph.vectors, self.graph.layers = self.units.astype(np.float32), []
+        for n in range(sum(name.startswith("links") for name in stored.files)):
+            layer = Layer.__new__(Layer)
+            layer.links = stored[f"links{n}"]
+            layer.vectors, layer.size = self.graph.vectors, len(layer.links)
+            self.graph.layers.append(layer)
+
+    def links_from(self, other: Shard, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per block of ``other``, where it starts and its links: places in the block and in this shard."""
+        for at in range(0, len(other.ids), BLOCK):
+            units = other.units[at : at + BLOCK]
+            row, to = self.graph.within(units.astype(np.float32), least - SLACK)
+            exact = np.empty(len(row), bool)
+            for n in range(0, len(row), LINKS_AT_ONCE):
+                part = slice(n, n + LINKS_AT_ONCE)
+                exact[part] = np.einsum("nd,nd->n", units[row[part]], self.units[to[part]]) >= least
+            yield at, row[exact], to[exact]
+
+    def own_links(self, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Links within the shard, each from both of its ends, whichever search found it."""
+        size = len(self.ids)
+        found = np.zeros((size, -(-size // 8)), np.uint8)
+        for at, row, to in self.links_from(self, least):
+            block = np.zeros((min(BLOCK, size - at), size), bool)
+            block[row, to] = True
+            found[at : at + BLOCK] = np.packbits(block, axis=1)
+        for at in range(0, size, BLOCK):
+            block = np.unpackbits(found[at : at + BLOCK], axis=1, count=size)
+            block |= np.unpackbits(found[:, at // 8 : (at + BLOCK) // 8], axis=1)[:, : len(block)].T
+            np.fill_diagonal(block[:, at:], 0)
+            yield at, *np.nonzero(block)
+
+
+def links_between(own: Shard, other: Shard | None, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids ``a`` and ``b`` and numbers ``others``, as ``vector_links`` returns them, for two shards or within one."""
+    size = len(own.ids)
+    ids = np.concatenate([own.ids, other.ids]) if other else own.ids
+    copies = np.concatenate([own.copies, other.copies]) if other else own.copies
+    others, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+    for at, row, to in other.links_from(own, least) if other else own.own_links(least):
+        for n in range(0, len(row), LINKS_AT_ONCE):
+            a, b = row[n : n + LINKS_AT_ONCE] + at, to[n : n + LINKS_AT_ONCE] + (size if other else 0)
+            np.add.at(others, a, copies[b])
+            if other:
+                np.add.at(others, b, copies[a])
+            high, low = forest.join(a, b)
+            yield ids[high], ids[low], np.zeros(len(high), np.int64)
+    linked = np.flatnonzero(others)
+    yield ids[linked], ids[linked], others[linked]
 
 
 def vector_links(graphs: DataFrame, least: float) -> DataFrame:
-    """Links ``(a, b)``, both ways, between vectors of all shards whose cosine is at least ``least``."""
+    """What the links of cosine ``least`` or more between vectors of all shards come to: ``(a, b, others)``.
+
+    Rows with ``a = b`` add up to the number of rows that vector ``a`` links with, copies of itself left
+    out. The other rows, with 0 ``others``, join exactly the vectors that links join, directly or not.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, other in zip(batch.column("path").to_pylist(), batch.column("other").to_pylist()):
-                ids, units, _ = load_graph(own)
-                targets, target_units, graph = load_graph(other)
-                for at in range(0, len(ids), BLOCK):
-                    part = slice(at, at + BLOCK)
-                    found = graph.within(units[part].astype(np.float32), least - SLACK)
-                    row = np.repeat(np.arange(len(found)), [len(f) for f in found]) + at
-                    to = np.concatenate(found).astype(np.int64)
-                    exact = np.einsum("nd,nd->n", units[row], target_units[to]) >= least
-                    a, b = ids[row[exact]], targets[to[exact]]
-                    different = a != b
-                    yield pa.RecordBatch.from_arrays([pa.array(a[different]), pa.array(b[different])], ["a", "b"])
+                for columns in links_between(Shard(own), Shard(other) if other != own else None, least):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "others"])
 
     count = graphs.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0] + 1
     later = F.explode(F.sequence(F.col("shard"), F.lit(count - 1))).alias("other_shard")
     others = graphs.select(F.col("shard").alias("other_shard"), F.col("path").alias("other"))
     pairs = graphs.select("path", later).join(others, "other_shard").select("path", "other")
-    one_way = pairs.repartition(count * (count + 1) // 2).mapInArrow(search, "a long, b long")
-    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return one_way.select(F.explode(both).alias("link")).select("link.*").distinct()
+    return pairs.repartition(count * (count + 1) // 2).mapInArrow(search, "a long, b long, others long")
 
 
 def vector_groups(vectors: DataFrame, least: float = MIN_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -269,10 +351,9 @@ def vector_groups(vectors: DataFrame, least: float = MIN_COSINE, shard_rows: int
         "classes",
     )
     shards = 1 + classes.count() // shard_rows
-    graphs = scratch.keep(write_graphs(classes.select("node", "unit"), shards, scratch.folder("graphs")), "graph-list")
+    graphs = scratch.keep(write_graphs(classes.select("node", "copies", "unit"), shards, scratch.folder("graphs")), "graph-list")
     links = scratch.keep(vector_links(graphs, least), "links")
-    copies = classes.select(F.col("node").alias("b"), "copies")
-    linked = links.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("others")).withColumnRenamed("a", "node")
+    linked = links.filter("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("others").alias("others"))
     groups = (
         classes.select("node", "copies", "embedding")
         .join(linked, "node", "left")

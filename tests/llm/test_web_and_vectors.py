@@ -64,7 +64,12 @@ def test_embedding_groups_match_all_pairs(spark):
     near = units @ units.T >= 0.95
     want = near.sum(axis=1) - 1
     found = np.array([got[n]["n_links"] for n in range(len(units))])
-    assert (found <= want).all() and found.sum() >= 0.97 * want.sum()
+    assert found.tolist() == want.tolist()
+    smallest = np.arange(len(units))
+    while (following := np.where(near, smallest, len(units)).min(axis=1)).tolist() != smallest.tolist():
+        smallest = following
+    assert [got[n]["component_id"] for n in range(len(units))] == smallest.tolist()
+    assert all(got[n]["kept"] == (smallest[n] == n) for n in range(len(units)))
     for n in range(len(units), len(vectors)):
         assert (got[n]["n_links"], got[n]["component_id"], got[n]["kept"]) == (0, n, True)
     assert vector_dedup.vector_groups(frame.limit(0)).count() == 0
@@ -81,5 +86,32 @@ def test_rare_links_are_found_where_the_graph_is_broken():
     graph = vector_dedup.SmallWorld(units[512:])
     links = graph.layers[-1].links
     links[links % 2 == 1] = -1
-    found = graph.within(units[:512], 0.95)
-    assert {row: f.tolist() for row, f in enumerate(found) if len(f)} == {row: [n] for n, row in enumerate(rare)}
+    row, to = graph.within(units[:512], 0.95)
+    assert dict(zip(row.tolist(), to.tolist())) == {row: n for n, row in enumerate(rare)} and len(row) == len(rare)
+
+
+def test_unrelated_vectors_are_searched_by_the_graph():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4608, 64))
+    vectors[:512] = vectors[512:1024] + rng.normal(size=(512, 64)) * 0.2
+    units = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    graph = vector_dedup.SmallWorld(units[512:])
+    assert graph.beam_for(units[:512], 0.95)
+    found = set(zip(*map(np.ndarray.tolist, graph.within(units[:512], 0.95))))
+    want = set(zip(*map(np.ndarray.tolist, np.nonzero(units[:512] @ units[512:].T >= 0.95))))
+    assert found <= want and len(found) >= 0.98 * len(want) > 400
+
+
+def test_forest_joins_what_links_join():
+    rng = np.random.default_rng(4)
+    forest, root, kept = vector_dedup.Forest(300), list(range(300)), []
+    for _ in range(6):
+        a, b = rng.integers(300, size=(2, 40))
+        kept += zip(*map(np.ndarray.tolist, forest.join(a, b)))
+        for x, y in zip(a, b):
+            low, high = sorted((root[x], root[y]))
+            root = [low if r == high else r for r in root]
+    assert forest.root.tolist() == root and len(kept) == 300 - len(set(root))
+    again = vector_dedup.Forest(300)
+    again.join(*np.array(kept).T)
+    assert again.root.tolist() == root
