@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT_TZ
+from pulseframe.functions.columns import recovery_band
 from pulseframe.functions.time import local_date
 from pulseframe.sources.tables import Tables
 
@@ -17,7 +18,6 @@ NEEDS = {
     "nap": "need_from_recent_nap_milli",
 }
 MILLIS_PER_HOUR = 3_600_000
-RED_UP_TO, YELLOW_UP_TO = 33, 67
 
 
 def _asleep():
@@ -83,11 +83,10 @@ def recovery_target_profile(tables: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
         .groupBy("user_id", local_date(F.col("created_at"), tz).alias("day_before"))
         .agg(F.min_by(number("score.strain"), "id").alias("strain"))
     )
-    band = F.when(F.col("recovery") <= RED_UP_TO, "red").when(F.col("recovery") <= YELLOW_UP_TO, "yellow")
     return (
         recoveries.join(sleeps, ["user_id", "sleep_id"], "left")
         .join(strain, ["user_id", "day_before"], "left")
-        .groupBy("user_id", band.otherwise("green").alias("band"))
+        .groupBy("user_id", recovery_band(F.col("recovery")).alias("band"))
         .agg(
             F.count(F.lit(1)).alias("nights"),
             (F.median("slept") / MILLIS_PER_HOUR).alias("median_sleep_hours"),

@@ -15,6 +15,7 @@ from pulseframe.plans.daily import (
     run_latest_acute_chronic_ratio,
 )
 from pulseframe.plans.records import run_latest_record_versions
+from pulseframe.plans.statements import statement
 from pulseframe.plans.training import (
     run_model_matrix,
     run_serving_table,
@@ -45,8 +46,7 @@ CASES = [
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, scale, name, job):
     tables = data_dir(scale)
-    sql = (PLANS / f"{name}.sql").read_text()
-    assert_same_rows(job(spark, tables), duckdb_frame(sql, tables))
+    assert_same_rows(job(spark, tables), duckdb_frame(statement(name), tables))
 
 
 def test_daily_facts_independent_of_session_zone(spark):
