@@ -168,3 +168,23 @@ def test_boosted_trees_predict_in_one_step(spark):
     assert error == pytest.approx(result.holdout_losses[-1])
     steps = lambda model: model.transform(frame)._jdf.queryExecution().optimizedPlan().toString().count("\n")
     assert steps(result.model) == steps(BoostedTrees(0.0, 0.1, result.model.trees[:2]))
+
+
+def test_boosting_takes_one_job_per_tree_level(spark):
+    rng = random.Random(5)
+    rows = [(rng.random(), rng.random(), rng.random()) for _ in range(300)]
+    frame = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame(rows, "a double, b double, label double")
+    ).cache()
+    frame.count()
+
+    def jobs(rounds: int) -> int:
+        group = f"boosting {rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            boost(frame.where("b < 0.8"), frame.where("b >= 0.8"), max_rounds=rounds, max_depth=2, min_rows_per_leaf=3, patience=50)
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert jobs(12) - jobs(2) <= 10 * 2
