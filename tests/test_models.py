@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from helpers import data_dir
+from pulseframe.operators import boosting
 from pulseframe.operators.boosting import BoostedTrees, boost
 from pulseframe.plans.models import (
     MODEL_NAMES,
@@ -188,3 +189,29 @@ def test_boosting_takes_one_job_per_tree_level(spark):
             spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
     assert jobs(12) - jobs(2) <= 10 * 2
+
+
+def test_small_tables_take_one_job_for_all_rounds(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(float(n % 9), rng.random(), float(n % 9 > 4) + rng.random()) for n in range(600)]
+    frame = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame(rows, "a double, b double, label double")
+    ).cache()
+
+    def boosted(rounds: int):
+        group = f"small {rounds} {boosting.BLOCK_ROWS}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            result = boost(frame.where("b < 0.8"), frame.where("b >= 0.8"), max_rounds=rounds, max_depth=3, min_rows_per_leaf=3, patience=50)
+            return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    boosted(1)
+    (_, few), (whole, many) = boosted(2), boosted(12)
+    assert few == many
+    # Rows in several blocks, with one job per tree level, give the same trees.
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    spread, jobs = boosted(12)
+    assert jobs > many and spread.holdout_losses == pytest.approx(whole.holdout_losses)
+    assert [tree.feature.tolist() for tree in spread.model.trees] == [tree.feature.tolist() for tree in whole.model.trees]
