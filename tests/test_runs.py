@@ -125,3 +125,12 @@ def test_changed_tables_give_new_features(spark, scratch_dir):
         table_path(scratch_dir, "recoveries")
     )
     assert 0 < shared_features(spark, scratch_dir).count() < before
+
+
+def test_shared_features_outlast_the_cache(spark):
+    tables = data_dir("sf0.001")
+    count = shared_features(spark, tables).count()
+    spark.catalog.clearCache()
+    again = shared_features(spark, tables)
+    assert again.count() == count
+    assert "Join" not in again._jdf.queryExecution().optimizedPlan().toString()
