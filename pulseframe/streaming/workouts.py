@@ -1,16 +1,15 @@
 """Workout summary maintained from a stream of workout rows.
 
-Rows arrive in any order, corrected versions late. Per workout id, a
-``applyInPandasWithState`` step keeps the current version's ``updated_at``
-and summary group (user and creation instant) in checkpointed state and
-emits a change only when a newer version arrives, together with the group it
-leaves. ``foreachBatch`` then adds to two append-only tables:
+Rows arrive in any order, corrected versions late. Per workout id, a stateful
+aggregation keeps the current version and the summary groups (user and creation
+instant) that any version named in checkpointed state. ``foreachBatch`` gets the
+workouts a batch touched and adds to two append-only tables:
 
 * ``members``: the current version of each workout, by its group;
 * ``summary``: one row per group, computed anew for the groups a batch touched
   (a group left empty is removed).
 
-The state holds three numbers per workout id and is spread by id; each batch
+The state holds one version per workout id and is spread by id; each batch
 reads only the members of the groups it touched. A batch that stopped between the
 two tables finds its members stored and goes on with the summary. The live summary rows equal
 ``workout_summary`` over the current versions of all rows seen.
@@ -18,13 +17,9 @@ two tables finds its members stored and goes on with the summary. The live summa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulseframe.config import DEFAULT_TZ
 from pulseframe.functions.time import fractional_hour, utc_date
@@ -33,24 +28,6 @@ from pulseframe.schemas import WORKOUT
 from pulseframe.sources.changes import ChangeLog, batch_name
 
 GROUP = ("user_id", "created_us")
-VALUE_TYPES = {
-    "workout_strain": "double",
-    "workout_average_heart_rate": "bigint",
-    "workout_max_heart_rate": "bigint",
-    "workout_kilojoule": "double",
-    "percent_recorded": "double",
-    "zone_one": "bigint",
-    "zone_two": "bigint",
-    "zone_thee": "bigint",
-    "zone_four": "bigint",
-    "zone_five": "bigint",
-}
-CHANGE_SCHEMA = (
-    "id bigint, user_id bigint, created_us bigint, updated_us bigint, "
-    + ", ".join(f"{c} {t}" for c, t in VALUE_TYPES.items())
-    + ", old_user_id bigint, old_created_us bigint"
-)
-STATE_SCHEMA = "updated_us bigint, user_id bigint, created_us bigint"
 
 
 def _versions(workouts: DataFrame) -> DataFrame:
@@ -63,29 +40,15 @@ def _versions(workouts: DataFrame) -> DataFrame:
     )
 
 
-def _newer_versions(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    # A frame of one row keeps each column's type; a single row would turn ids into floats.
-    newest = rows.loc[[rows["updated_us"].idxmax()]]
-    updated, user, created = (int(newest[c].iloc[0]) for c in ("updated_us", "user_id", "created_us"))
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= updated:
-        return
-    state.update((updated, user, created))
-    yield newest.assign(old_user_id=None if old is None else old[1], old_created_us=None if old is None else old[2])
-
-
 def version_changes(workouts: DataFrame) -> DataFrame:
-    """Per workout id, rows for versions newer than any seen before, with the group they leave."""
-    return (
-        _versions(workouts)
-        .groupBy("id")
-        .applyInPandasWithState(
-            _newer_versions, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
+    """Current version of each workout id, and in ``left`` the groups that only its other versions name."""
+    versions = _versions(workouts)
+    fields = [c for c in versions.columns if c not in ("id", "updated_us")]
+    current = versions.groupBy("id").agg(
+        F.max(F.struct("updated_us", *fields)).alias("v"), F.collect_set(F.struct(*GROUP)).alias("groups")
     )
+    own = F.array(F.struct(*[F.col(f"v.{c}").alias(c) for c in GROUP]))
+    return current.select("id", "v.*", F.array_except("groups", own).alias("left"))
 
 
 def _logs(spark: SparkSession, table_dir: str, buckets: int) -> tuple[ChangeLog, ChangeLog]:
@@ -95,12 +58,11 @@ def _logs(spark: SparkSession, table_dir: str, buckets: int) -> tuple[ChangeLog,
 
 def _apply_changes(batch: DataFrame, batch_id: int, table_dir: str, buckets: int) -> None:
     members, summaries = _logs(batch.sparkSession, table_dir, buckets)
-    batch = batch.persist()
+    # State is spread over many small partitions; what follows reads the batch several times.
+    batch = batch.coalesce(batch.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         changed = batch.select(*GROUP, "id", "updated_us", *WORKOUT_VALUE_COLUMNS)
-        left = batch.where(F.col("old_user_id").isNotNull()).select(
-            F.col("old_user_id").alias("user_id"), F.col("old_created_us").alias("created_us"), "id"
-        )
+        left = batch.select("id", F.inline("left"))
         members.append(batch_name(batch_id), changed, removals=left)
         groups = changed.select(*GROUP).unionByName(left.select(*GROUP)).distinct()
         current = members.current(among=groups)

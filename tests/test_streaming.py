@@ -107,3 +107,24 @@ def test_scoring_stream_matches_batch_scores(spark, scratch_dir):
     cols = ["user_id", "recovery_date", "pred_recovery_score", "pred_workout_strain"]
     rounded = [F.col(c) if i < 2 else F.round(c, 6).alias(c) for i, c in enumerate(cols)]
     _same(streamed_scores(spark, f"{scratch_dir}/out").select(*rounded), batch.select(*rounded))
+
+
+def test_moved_workouts_leave_their_group_without_python_workers(spark):
+    from pulseframe.plans.workouts import WORKOUT_MAXIMA
+    from pulseframe.streaming.workouts import version_changes
+
+    fields = [leaf for leaf, _ in WORKOUT_MAXIMA]
+    score = "named_struct('zone_duration', named_struct({}), {})".format(
+        ", ".join(f"'{f.split('.')[1]}', 1L" for f in fields if "." in f),
+        ", ".join(f"'{f}', 1.0D" for f in fields if "." not in f),
+    )
+    # Workout 1 was corrected to another instant; its older version arrives last.
+    rows = spark.sql(
+        "SELECT *, timestamp_micros(c) created_at, timestamp_micros(u) updated_at, "
+        + score.replace("zone_duration", next(f.split(".")[0] for f in fields if "." in f))
+        + " score FROM VALUES (1L, 5L, 20L, 9L), (1L, 5L, 10L, 8L), (2L, 5L, 10L, 8L) AS t(id, user_id, c, u)"
+    )
+    changes = version_changes(rows)
+    got = {r["id"]: (r["created_us"], [tuple(g) for g in r["left"]]) for r in changes.collect()}
+    assert got == {1: (20, [(5, 10)]), 2: (10, [])}
+    assert "Pandas" not in changes._jdf.queryExecution().optimizedPlan().toString()
