@@ -215,3 +215,28 @@ def test_small_tables_take_one_job_for_all_rounds(spark, monkeypatch):
     spread, jobs = boosted(12)
     assert jobs > many and spread.holdout_losses == pytest.approx(whole.holdout_losses)
     assert [tree.feature.tolist() for tree in spread.model.trees] == [tree.feature.tolist() for tree in whole.model.trees]
+
+
+def test_deep_trees_take_fewer_jobs_than_levels(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = [(rng.random(), rng.random()) for _ in range(4000)]
+    frame = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame([(a, b, 9 * a * b + rng.random()) for a, b in rows], "a double, b double, label double")
+    ).cache()
+
+    def boosted(rounds: int):
+        group = f"deep {rounds} {boosting.BLOCK_ROWS}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            result = boost(frame.where("b < 0.8"), frame.where("b >= 0.8"), max_rounds=rounds, max_depth=8, min_rows_per_leaf=3, patience=50)
+            return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    whole, _ = boosted(12)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1000)
+    (_, few), (spread, many) = boosted(2), boosted(12)
+    assert many - few <= 10 * 4
+    assert spread.holdout_losses == pytest.approx(whole.holdout_losses)
+    assert [tree.feature.tolist() for tree in spread.model.trees] == [tree.feature.tolist() for tree in whole.model.trees]
+    assert max(tree.depth for tree in spread.model.trees) == 8
