@@ -217,6 +217,29 @@ def test_small_tables_take_one_job_for_all_rounds(spark, monkeypatch):
     assert [tree.feature.tolist() for tree in spread.model.trees] == [tree.feature.tolist() for tree in whole.model.trees]
 
 
+def test_rows_of_a_few_blocks_take_one_job_for_all_rounds(spark, monkeypatch):
+    rng = random.Random(13)
+    rows = [(float(n % 9), rng.random(), rng.random(), float(n % 9 > 4) + rng.random()) for n in range(600)]
+    frame = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(
+        spark.createDataFrame(rows, "a double, b double, c double, label double")
+    ).cache()
+
+    def boosted(rounds: int):
+        group = f"few blocks {rounds} {boosting.BLOCK_ROWS}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            result = boost(frame.where("b < 0.8"), frame.where("b >= 0.8"), max_rounds=rounds, max_depth=6, min_rows_per_leaf=3, patience=50)
+            return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    whole, _ = boosted(12)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 200)
+    (_, few), (blocks, many) = boosted(2), boosted(12)
+    assert few == many
+    assert blocks.holdout_losses == pytest.approx(whole.holdout_losses)
+
+
 def test_deep_trees_take_fewer_jobs_than_levels(spark, monkeypatch):
     rng = random.Random(11)
     rows = [(rng.random(), rng.random()) for _ in range(4000)]
