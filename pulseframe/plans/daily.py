@@ -172,8 +172,8 @@ def _main_sleeps(current_sleeps: DataFrame) -> DataFrame:
 
 def _sleep_side(current_sleeps: DataFrame, tz: str) -> DataFrame:
     return _main_sleeps(current_sleeps).select(
-        "user_id",
-        F.col("id").alias("sleep_id"),
+        F.col("user_id").alias("_user_id"),
+        F.col("id").alias("_id"),
         F.col("score_state").alias("sleep_score_state"),
         F.col("start").alias("sleep_start"),
         F.col("end").alias("sleep_end"),
@@ -184,8 +184,8 @@ def _sleep_side(current_sleeps: DataFrame, tz: str) -> DataFrame:
 
 def _cycle_side(current_cycles: DataFrame) -> DataFrame:
     return current_cycles.select(
-        "user_id",
-        F.col("id").alias("cycle_id"),
+        F.col("user_id").alias("_user_id"),
+        F.col("id").alias("_id"),
         *[_score(leaf).alias(name) for leaf, name in CYCLE_FIELDS],
     )
 
@@ -220,12 +220,18 @@ def _facts_with_order(
     current_cycles: DataFrame,
     tz: str,
 ) -> DataFrame:
-    # Inner joins first; the two previous-day joins share the key
-    # (user_id, day) and therefore one exchange of the left side.
+    # Current versions already lie by record id, and an id has one of them. Comparing users beside
+    # the id, not as a second key, joins them where they lie. The two previous-day joins share the
+    # key (user_id, day) and therefore one exchange of the left side.
+    def same_record(record_id: str) -> Column:
+        return (F.col(record_id) == F.col("_id")) & (F.col("user_id").bitwiseXOR(F.col("_user_id")) == 0)
+
     joined = (
         _recovery_side(current_recoveries, tz)
-        .join(_sleep_side(current_sleeps, tz), ["user_id", "sleep_id"], "inner")
-        .join(_cycle_side(current_cycles), ["user_id", "cycle_id"], "left")
+        .join(_cycle_side(current_cycles), same_record("cycle_id"), "left")
+        .drop("_id", "_user_id")
+        .join(_sleep_side(current_sleeps, tz), same_record("sleep_id"), "inner")
+        .drop("_id", "_user_id")
         .join(_previous_sleep_side(current_sleeps, tz), ["user_id", _DAY], "inner")
         .join(_previous_cycle_side(current_cycles, tz), ["user_id", _DAY], "left")
     )
@@ -329,7 +335,10 @@ def daily_features(
     keep = F.col("_own") if dedupe_first else F.col("_own") & ~F.col("_repeat_date")
     firsts = rolled.where(keep)
 
-    days = day_workouts(current_workouts, tz, workout_grain)
+    # Both joins leave out days without a date; doing so here lets them share one summary.
+    days = day_workouts(current_workouts, tz, workout_grain).where(
+        F.col("user_id").isNotNull() & F.col("workout_date").isNotNull()
+    )
     same_day = days.select(
         "user_id",
         F.col("workout_date").alias("recovery_date"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, data_dir, duckdb_frame
 from pulseframe.plans.daily import (
     DAILY_FEATURE_COLUMNS,
+    daily_facts,
     run_daily_facts,
     run_daily_features,
     run_latest_acute_chronic_ratio,
 )
+from pulseframe.operators.versions import newest_per_key
 from pulseframe.plans.records import run_latest_record_versions
 from pulseframe.plans.statements import statement
 from pulseframe.plans.training import (
@@ -24,6 +27,7 @@ from pulseframe.plans.training import (
     run_workout_days,
 )
 from pulseframe.plans.workouts import run_daily_workout_max, run_workout_summary
+from pulseframe.schemas import DATASETS
 
 PLANS = Path(__file__).resolve().parent.parent / "pulseframe" / "plans"
 
@@ -161,3 +165,39 @@ def test_small_chunks_give_the_same_features(spark, scale):
     first = daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"], dedupe_first=True)
     small = daily_features(c["recoveries"], c["sleeps"], c["cycles"], c["workouts"], dedupe_first=True, chunk_rows=7)
     assert first.exceptAll(small).count() == 0 and small.exceptAll(first).count() == 0
+
+
+def test_records_join_where_they_lie(spark):
+    """Sleeps and cycles are shuffled once by id, and another user's sleep or cycle is no match."""
+    at = dt.datetime(2022, 3, 2, 14, tzinfo=dt.timezone.utc)
+    day = dt.timedelta(days=1)
+
+    def frame(dataset: str, *rows: dict):
+        schema = DATASETS[dataset][0]
+        return spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows], schema)
+
+    def sleep(id: int, user: int, created: dt.datetime) -> dict:
+        return {"id": id, "user_id": user, "created_at": created, "updated_at": created, "start": created, "end": created, "nap": False}
+
+    own = {"user_id": 1, "created_at": at, "updated_at": at}
+    recoveries = frame(
+        "recoveries",
+        {**own, "cycle_id": 10, "sleep_id": 20},
+        {**own, "cycle_id": 11, "sleep_id": 20},
+        {**own, "cycle_id": 12, "sleep_id": 21},
+    )
+    sleeps = frame("sleeps", sleep(20, 1, at), sleep(21, 2, at), sleep(22, 1, at - day))
+    strain = {"strain": 5.0}
+    cycles = frame("cycles", {**own, "id": 10, "score": strain}, {**own, "id": 11, "user_id": 2, "score": strain})
+    current = [newest_per_key(rows, [key]) for rows, key in ((recoveries, "cycle_id"), (sleeps, "id"), (cycles, "id"))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        facts = daily_facts(*current)
+        shuffles = facts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        got = {row["cycle_id"]: row["strain"] for row in facts.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {10: 5.0, 11: None}
+    # One for each use of a record table, and four for joins by sleep and by day.
+    assert shuffles == 9
