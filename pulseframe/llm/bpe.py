@@ -30,6 +30,7 @@ MAX_MOVES = 600_000
 MAX_CACHED_PIECES = 400_000
 LONGEST_CACHED_PIECE = 40
 DECODE_BLOCK = 1 << 16
+BYTES = [bytes((n,)) for n in range(256)]
 
 
 Prefixes = list[tuple[int, tuple[int, ...]]]
@@ -41,7 +42,9 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], max_moves: int = MAX_MOVES):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: Tokens and openings of longer tokens: the rank (-1 for none), and whether a longer token opens so.
+        self.parts = {token[:n]: (-1, True) for token in ranks for n in range(1, len(token))}
+        self.parts.update({token: (rank, token in self.parts) for token, rank in ranks.items()})
         self.max_moves = max_moves
         self._pairs: dict[int, bool] = {}
         self._splits: dict[int, tuple[int, int] | None] = {}
@@ -99,18 +102,36 @@ class Transducer:
     def _extended(self, state: int, byte: int) -> tuple[int, ...]:
         """Tokens of a state's bytes and one more."""
         before, pending, prefixes = self._states[state]
-        text = pending + bytes((byte,))
+        text, rank_of, pairs = pending + BYTES[byte], self.ranks.get, self._pairs
         for start, path in prefixes:
-            token = self.ranks.get(text[start:])
-            if token is not None and self._follows(path[-1] if path else before, token):
-                return (*path, token)
+            token = rank_of(text[start:])
+            if token is not None:
+                last = path[-1] if path else before
+                known = None if last is None else pairs.get(last << 32 | token)
+                if known or (known is None and self._follows(last, token)):
+                    return (*path, token)
         raise ValueError(f"the vocabulary has no encoding of {text!r}")
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        whole = self._extended(state, byte)
         before, pending, prefixes = self._states[state]
-        text = pending + bytes((byte,))
-        alive = [prefix for prefix in prefixes if text[prefix[0] :] in self.openings]
+        text, part_of, pairs = pending + BYTES[byte], self.parts.get, self._pairs
+        # One look at each part tells both whether it ends the tokens here and whether it may go on.
+        whole, alive = None, []
+        for prefix in prefixes:
+            start, path = prefix
+            part = part_of(text[start:])
+            if part is None:
+                continue
+            token, opens = part
+            if opens:
+                alive.append(prefix)
+            if whole is None and token >= 0:
+                last = path[-1] if path else before
+                known = None if last is None else pairs.get(last << 32 | token)
+                if known or (known is None and self._follows(last, token)):
+                    whole = (*path, token)
+        if whole is None:
+            raise ValueError(f"the vocabulary has no encoding of {text!r}")
         final = len(whole)
         for _, path in alive:
             final = min(final, len(path))
@@ -136,6 +157,7 @@ class Transducer:
             return ()
         if len(self._moves) > self.max_moves:
             self._reset()
+        if len(self._pairs) > self.max_moves:
             self._pairs.clear()
         state, out, moves = 0, [], self._moves
         for byte in piece[:-1]:
@@ -183,13 +205,15 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
+        #: Pieces encoded lately, and those before them, so that frequent ones are not forgotten.
         self._known: dict[str, tuple[int, ...]] = {}
+        self._earlier: dict[str, tuple[int, ...]] = {}
 
     def _encode(self, piece: str) -> tuple[int, ...]:
-        ids = self.transducer.encode(piece.encode("utf-8"))
+        ids = self._earlier.get(piece) or self.transducer.encode(piece.encode("utf-8"))
         if len(piece) <= LONGEST_CACHED_PIECE:
             if len(self._known) >= MAX_CACHED_PIECES:
-                self._known.clear()
+                self._earlier, self._known = self._known, {}
             self._known[piece] = ids
         return ids
 

@@ -270,3 +270,18 @@ def test_slots_are_even_and_mostly_stay_when_a_shard_leaves(docs, rows):
     assert moved < 0.2 * 1009
     placed = sharding.place(docs, "doc_id", names, 1009).collect()
     assert len(placed) == len(rows) and all(r["shard"] == names[before[r["slot"]]] for r in placed)
+
+
+def test_frequent_pieces_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_CACHED_PIECES", 4)
+    tokenizer, encoded = bpe.Tokenizer({bytes((n,)): n for n in range(256)}), Counter()
+    encode = tokenizer.transducer.encode
+
+    def counted(piece: bytes) -> tuple[int, ...]:
+        encoded[piece] += 1
+        return encode(piece)
+
+    monkeypatch.setattr(tokenizer.transducer, "encode", counted)
+    text = " ".join(f"{letter * 3} often" for letter in "abcdefghijkl")
+    assert bytes(tokenizer.encode(text)) == text.encode()
+    assert encoded[b" often"] == 1
